@@ -71,3 +71,16 @@ def utc_date(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     days = F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def parse_day_first_sql(text: str, pivot: int = CENTURY_PIVOT) -> str:
+    """DuckDB SQL text for ``parse_day_first``."""
+    yy = f"split_part({text}, '/', 3)::INT"
+    iso = (
+        f"printf('%04d-%02d-%02d', CASE WHEN {yy} >= {pivot} THEN 1900 ELSE 2000 END + {yy}, "
+        f"split_part({text}, '/', 2)::INT, split_part({text}, '/', 1)::INT)"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') "
+        f"THEN try_strptime({iso}, '%Y-%m-%d')::DATE END)"
+    )

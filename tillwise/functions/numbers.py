@@ -66,3 +66,14 @@ def money(c: Column | str) -> Column:
 def round_money(c: Column | str, places: int = 2) -> Column:
     """Round an exact decimal half away from zero, then return it as double."""
     return F.round(_col(c), places).cast("double")
+
+
+def ratio_sql(num: str, den: str, *, num_scale: int = 0, den_scale: int = 0, times: int = 1, places: int = 2) -> str:
+    """DuckDB SQL text for ``round_ratio``: the same integer rounding on HUGEINT."""
+    p = f"((({num}) * {10**num_scale})::HUGEINT * {times * 10 ** (den_scale + places)})"
+    q = f"((({den}) * {10**den_scale})::HUGEINT * {10**num_scale})"
+    mag = f"((2 * abs({p}) + abs({q})) // (2 * abs({q})))"
+    return (
+        f"(CASE WHEN {q} = 0 THEN NULL "
+        f"ELSE (sign({p}) * sign({q}) * {mag})::DOUBLE / {10**places} END)"
+    )

@@ -165,3 +165,51 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
 def update_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Rewrite a column on every row."""
     return df.withColumn(name, expr)
+
+
+# Reference SQL (DuckDB) over views shop_customers, shop_products and
+# shop_sales_feed: the clean tables as common table expressions, used as the
+# prefix of every report's reference query.
+def _clean_ctes() -> str:
+    from ..functions.dates import parse_day_first_sql
+
+    return f"""
+age_order AS (
+  SELECT age, row_number() OVER (ORDER BY age NULLS FIRST) AS rn, count(*) OVER () AS n
+  FROM shop_customers),
+age_bounds AS (
+  SELECT max(CASE WHEN n >= 1 AND rn = n // 4 + least(n % 4, 1) THEN age END) AS q1,
+         max(CASE WHEN n >= 3 AND rn = 3 * (n // 4) + n % 4 THEN age END) AS q3
+  FROM age_order),
+clean_customers AS (
+  SELECT customer_id, age, gender, location, {parse_day_first_sql('join_date')} AS join_date
+  FROM shop_customers
+  WHERE NOT coalesce(age > (SELECT q3 + 1.5 * (q3 - q1) FROM age_bounds), false)),
+price_stats AS (
+  SELECT avg(price::DOUBLE) AS m, stddev_pop(price::DOUBLE) AS sd FROM shop_sales_feed),
+clean_sales AS (
+  SELECT transaction_id, customer_id, product_id, quantity_purchased,
+         {parse_day_first_sql('transaction_date')} AS transaction_date, price,
+         (quantity_purchased * price)::DECIMAL(23,2) AS revenue
+  FROM shop_sales_feed
+  WHERE NOT coalesce(price::DOUBLE < (SELECT m - 3 * sd FROM price_stats)
+                  OR price::DOUBLE > (SELECT m + 3 * sd FROM price_stats), false))"""
+
+
+CLEAN_CTES_SQL = _clean_ctes()
+
+AGE_QUARTILE_BOUNDS_SQL = f"WITH {CLEAN_CTES_SQL} SELECT q1, q3 FROM age_bounds"
+
+CLEAN_CUSTOMERS_SQL = f"WITH {CLEAN_CTES_SQL} SELECT * FROM clean_customers"
+
+CLEAN_SALES_SQL = f"WITH {CLEAN_CTES_SQL} SELECT * FROM clean_sales"
+
+PRICE_OUTLIERS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT f.* FROM shop_sales_feed f
+WHERE price::DOUBLE < (SELECT m - 3 * sd FROM price_stats)
+   OR price::DOUBLE > (SELECT m + 3 * sd FROM price_stats)"""
+
+LABEL_BLANK_LOCATIONS_SQL = """
+SELECT customer_id, age, gender,
+       CASE WHEN location = '' THEN 'Not Available' ELSE location END AS location, join_date
+FROM shop_customers"""

@@ -49,3 +49,32 @@ def cohort_revenue(sales: DataFrame) -> DataFrame:
         month_start_text("cohort").alias("cohort_month"), "month_number", "buyers",
         money("_rev").alias("revenue"),
     )
+
+
+# Reference SQL (DuckDB) for the cohort reports, over the clean tables.
+def _sql():
+    from ..functions.numbers import ratio_sql
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    cells = f"""WITH {C},
+k AS (SELECT customer_id, date_trunc('month', transaction_date) AS mon, revenue FROM clean_sales
+      WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT customer_id, min(mon) AS cohort FROM k GROUP BY customer_id),
+j AS (SELECT k.*, f.cohort,
+        ((year(mon) - year(cohort)) * 12 + month(mon) - month(cohort))::INT AS month_number
+      FROM k JOIN f USING (customer_id))"""
+    return {
+        "cohort_retention": f"""{cells},
+a AS (SELECT cohort, month_number, count(DISTINCT customer_id) AS active_customer FROM j GROUP BY ALL),
+z AS (SELECT cohort, active_customer AS cohort_size FROM a WHERE month_number = 0)
+SELECT strftime(cohort, '%Y-%m-01') AS cohort_month, month_number, active_customer, cohort_size,
+       {ratio_sql('active_customer', 'cohort_size', times=100)} AS retention_pct
+FROM a JOIN z USING (cohort)""",
+        "cohort_revenue": f"""{cells}
+SELECT strftime(cohort, '%Y-%m-01') AS cohort_month, month_number,
+       count(DISTINCT customer_id) AS buyers, sum(revenue)::DOUBLE AS revenue
+FROM j GROUP BY ALL""",
+    }
+
+
+REFERENCE_SQL = _sql()

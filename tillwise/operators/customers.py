@@ -157,3 +157,65 @@ def receipt_totals(sales: DataFrame) -> DataFrame:
         "sale_date", "lines", "products", "units",
         money("_amount").alias("amount"),
     )
+
+
+# Reference SQL (DuckDB) for the customer reports, over the clean tables.
+def _sql():
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    loc = "CASE WHEN c.location = '' THEN 'Not Available' ELSE c.location END"
+    months = "(['January','February','March','April','May','June','July','August','September','October','November','December'])"
+    return {
+        "customers_by_location": f"""WITH {C}
+SELECT CASE WHEN location = '' THEN 'Not Available' ELSE location END AS location, count(*) AS total_customer
+FROM clean_customers GROUP BY 1""",
+        "customer_acquisition": f"""WITH {C}
+SELECT year(join_date)::INT AS year, count(*) AS number_of_customers FROM clean_customers
+WHERE join_date IS NOT NULL AND year(join_date) <> 2023 GROUP BY 1""",
+        "customer_transaction_counts": f"""WITH {C}
+SELECT customer_id, count(*) AS transaction_count FROM clean_sales GROUP BY customer_id""",
+        "top_customers_by_month": f"""WITH {C},
+g AS (SELECT year(transaction_date)::INT AS year, month(transaction_date) AS m, customer_id, sum(revenue) AS spend
+      FROM clean_sales WHERE transaction_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY year, m ORDER BY spend DESC NULLS LAST) AS month_rank FROM g)
+SELECT {months}[m] AS month_name, year, customer_id, spend::DOUBLE AS revenue, month_rank::INT AS month_rank
+FROM r WHERE month_rank <= 2""",
+        "top_customers_by_location": f"""WITH {C},
+g AS (SELECT {loc} AS location, s.customer_id, sum(s.revenue) AS revenue
+      FROM clean_sales s JOIN clean_customers c USING (customer_id) GROUP BY ALL),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY location ORDER BY revenue DESC NULLS LAST) AS top_customer FROM g)
+SELECT location, customer_id, revenue::DOUBLE AS revenue, top_customer::INT AS top_customer
+FROM r WHERE top_customer <= 5""",
+        "location_gender_breakdown": f"""WITH {C}
+SELECT {loc} AS location, c.gender, count(DISTINCT s.customer_id) AS total_customers,
+       count(DISTINCT s.transaction_id) AS total_transaction
+FROM clean_sales s JOIN clean_customers c USING (customer_id) GROUP BY ALL""",
+        "customer_spend_summary": f"""WITH {C}
+SELECT customer_id, min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase,
+       count(*) AS lines, count(DISTINCT transaction_id) AS receipts,
+       sum(quantity_purchased)::BIGINT AS units, sum(revenue)::DOUBLE AS revenue
+FROM clean_sales WHERE customer_id IS NOT NULL GROUP BY customer_id""",
+        "location_revenue_by_month": f"""WITH {C}
+SELECT year(s.transaction_date)::INT AS year, month(s.transaction_date)::INT AS month, {loc} AS location,
+       count(DISTINCT s.customer_id) AS buyers, sum(s.revenue)::DOUBLE AS revenue
+FROM clean_sales s JOIN clean_customers c USING (customer_id)
+WHERE s.transaction_date IS NOT NULL GROUP BY ALL""",
+        "join_to_first_purchase": f"""WITH {C},
+f AS (SELECT customer_id, min(transaction_date) AS first_purchase FROM clean_sales
+      WHERE transaction_date IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.join_date, f.first_purchase,
+       datediff('day', c.join_date, f.first_purchase)::INT AS days_to_first_purchase
+FROM clean_customers c JOIN f USING (customer_id)""",
+        "customers_without_purchases": f"""WITH {C}
+SELECT customer_id, location, join_date FROM clean_customers c
+WHERE NOT EXISTS (SELECT 1 FROM clean_sales s WHERE s.customer_id = c.customer_id)""",
+        "receipt_totals": f"""WITH {C}
+SELECT transaction_id,
+       CASE WHEN count(customer_id) = count(*) AND min(customer_id) = max(customer_id) THEN min(customer_id) END AS customer_id,
+       min(transaction_date) AS sale_date, count(*) AS lines, count(DISTINCT product_id) AS products,
+       sum(quantity_purchased)::BIGINT AS units, sum(revenue)::DOUBLE AS amount
+FROM clean_sales GROUP BY transaction_id""",
+    }
+
+
+REFERENCE_SQL = _sql()

@@ -77,3 +77,31 @@ def executive_dashboard(sales: DataFrame, customers: DataFrame, products: DataFr
           for c in ("repeat_customer_count", "buying_customers", "repeat_customer_pct")],
     )
     return row.where(top_category.exists() & top_location.exists() & best_seller.exists())
+
+
+# Reference SQL (DuckDB) for the headline figures, over the clean tables.
+def _sql():
+    from ..functions.numbers import ratio_sql
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    repeat = f"""rp AS (SELECT count(*) FILTER (WHERE n > 1) AS repeat_customer_count, count(*) AS buying_customers
+      FROM (SELECT customer_id, count(*) AS n FROM clean_sales WHERE customer_id IS NOT NULL GROUP BY 1)),
+rr AS (SELECT repeat_customer_count, buying_customers,
+         {ratio_sql('repeat_customer_count', 'buying_customers', times=100)} AS repeat_customer_pct FROM rp)"""
+    return {
+        "repeat_purchase_rate": f"WITH {C}, {repeat} SELECT * FROM rr",
+        "executive_dashboard": f"""WITH {C}, {repeat},
+t AS (SELECT count(DISTINCT customer_id) AS total_customer, sum(revenue)::DOUBLE AS total_sales FROM clean_sales),
+tc AS (SELECT p.category, sum(s.revenue) AS r FROM clean_sales s JOIN shop_products p USING (product_id)
+       GROUP BY 1 ORDER BY r DESC NULLS LAST, p.category ASC NULLS FIRST LIMIT 1),
+tl AS (SELECT c.location, sum(s.revenue) AS r FROM clean_sales s JOIN clean_customers c USING (customer_id)
+       GROUP BY 1 ORDER BY r DESC NULLS LAST, c.location ASC NULLS FIRST LIMIT 1),
+tp AS (SELECT p.product_name, sum(s.quantity_purchased) AS u FROM clean_sales s JOIN shop_products p USING (product_id)
+       GROUP BY 1 ORDER BY u DESC NULLS LAST, p.product_name ASC NULLS FIRST LIMIT 1)
+SELECT t.total_customer, t.total_sales, tc.category, tc.r::DOUBLE AS top_category_revenue, tl.location,
+       tp.product_name AS best_selling_product, rr.*
+FROM t, tc, tl, tp, rr""",
+    }
+
+
+REFERENCE_SQL = _sql()

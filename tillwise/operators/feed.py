@@ -163,3 +163,92 @@ __all__ = [
     "unmatched_sales", "sales_feed_quality_report", "month_close_restatement",
     "on_time_daily_revenue", "find_sigma_outliers",
 ]
+
+
+# Reference SQL (DuckDB) for the feed housekeeping jobs, over the raw tables.
+def _sql():
+    from ..functions.dates import parse_day_first_sql
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    key = "transaction_id, customer_id, product_id, quantity_purchased, transaction_date, price"
+    sale = parse_day_first_sql("transaction_date")
+    utc_day = "(to_timestamp(epoch_us(loaded_at) // 86400000000 * 86400)::DATE)"
+    lines = f"""l AS (SELECT {key}, min(loaded_at) AS loaded_at FROM shop_sales_feed GROUP BY ALL),
+d AS (SELECT *, {sale} AS sale_date, (quantity_purchased * price)::DECIMAL(23,2) AS amount,
+        to_timestamp(epoch_us(loaded_at) // 86400000000 * 86400)::DATE AS load_day FROM l)"""
+    return {
+        "deduplicate_sales_feed": f"""
+SELECT {key}, min(loaded_at) AS loaded_at, count(*) AS copies FROM shop_sales_feed GROUP BY ALL""",
+        "late_arrivals": f"""
+SELECT * FROM (SELECT transaction_id, customer_id, product_id, {sale} AS sale_date, loaded_at,
+         datediff('day', {sale}, {utc_day})::INT AS lag_days FROM shop_sales_feed)
+WHERE sale_date IS NOT NULL AND lag_days > 2""",
+        "quarantine_invalid_sales": f"""
+SELECT * FROM (SELECT *, CASE WHEN {sale} IS NULL THEN 'bad_date'
+    WHEN quantity_purchased IS NULL OR quantity_purchased < 1 THEN 'bad_quantity'
+    WHEN price IS NULL THEN 'missing_price'
+    WHEN customer_id IS NULL THEN 'missing_customer' END AS reason FROM shop_sales_feed)
+WHERE reason IS NOT NULL""",
+        "unmatched_sales": f"""WITH {C}
+SELECT s.*, s.customer_id IS NULL OR s.customer_id NOT IN (SELECT customer_id FROM shop_customers) AS missing_customer,
+       s.product_id IS NULL OR s.product_id NOT IN (SELECT product_id FROM shop_products) AS missing_product
+FROM clean_sales s
+WHERE s.customer_id IS NULL OR s.customer_id NOT IN (SELECT customer_id FROM shop_customers)
+   OR s.product_id IS NULL OR s.product_id NOT IN (SELECT product_id FROM shop_products)""",
+        "sales_feed_quality_report": f"""WITH {C}
+SELECT count(*) AS total_lines,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_sales_feed)) AS repeated_lines,
+  count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+  count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers)) AS unknown_customer,
+  count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM shop_products)) AS unknown_product,
+  count(*) FILTER (WHERE quantity_purchased IS NULL OR quantity_purchased < 1) AS bad_quantity,
+  count(*) FILTER (WHERE price IS NULL) AS null_price,
+  count(*) FILTER (WHERE price::DOUBLE < (SELECT m - 3 * sd FROM price_stats)
+                      OR price::DOUBLE > (SELECT m + 3 * sd FROM price_stats)) AS price_outlier_lines,
+  count(*) FILTER (WHERE {sale} IS NULL) AS unparsed_date
+FROM shop_sales_feed""",
+        "month_close_restatement": f"""WITH {lines}
+SELECT year(sale_date)::INT AS year, month(sale_date)::INT AS month,
+  coalesce(sum(amount) FILTER (WHERE load_day <= last_day(sale_date) + 3), 0)::DOUBLE AS revenue_at_close,
+  coalesce(sum(amount), 0)::DOUBLE AS final_revenue,
+  (coalesce(sum(amount), 0) - coalesce(sum(amount) FILTER (WHERE load_day <= last_day(sale_date) + 3), 0))::DOUBLE AS restated_revenue,
+  count(*) FILTER (WHERE load_day > last_day(sale_date) + 3) AS late_lines
+FROM d WHERE sale_date IS NOT NULL GROUP BY ALL""",
+        "on_time_daily_revenue": f"""WITH {lines}
+SELECT sale_date, count(*) FILTER (WHERE load_day <= sale_date + 3) AS on_time_lines,
+  coalesce(sum(amount) FILTER (WHERE load_day <= sale_date + 3), 0)::DOUBLE AS on_time_revenue,
+  count(*) FILTER (WHERE load_day > sale_date + 3) AS late_lines
+FROM d WHERE sale_date IS NOT NULL GROUP BY ALL""",
+        "merge_feed_by_load_day": f"""
+SELECT {key}, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(DISTINCT loaded_at) AS deliveries
+FROM shop_sales_feed GROUP BY ALL""",
+    }
+
+
+REFERENCE_SQL = _sql()
+
+
+def _stream_sql():
+    from ..functions.dates import parse_day_first_sql
+
+    key = "transaction_id, customer_id, product_id, quantity_purchased, transaction_date, price"
+    sale = parse_day_first_sql("transaction_date")
+    return {
+        "stream_ingest_sales": f"""
+SELECT transaction_id, customer_id, product_id, quantity_purchased, {sale} AS sale_date, price,
+       (quantity_purchased * price)::DECIMAL(23,2) AS revenue, min(loaded_at) AS loaded_at
+FROM shop_sales_feed GROUP BY {key}""",
+        "stream_monthly_revenue": f"""
+WITH l AS (SELECT DISTINCT {key}, {sale} AS sale_date FROM shop_sales_feed)
+SELECT year(sale_date)::INT AS year, month(sale_date)::INT AS month, count(*) AS lines,
+       count(DISTINCT customer_id) AS buyers, sum(quantity_purchased * price)::DOUBLE AS revenue
+FROM l WHERE sale_date IS NOT NULL GROUP BY ALL""",
+        "stream_customer_transaction_counts": f"""
+SELECT customer_id, count(DISTINCT ({key})) AS transaction_count, max(loaded_at) AS last_loaded_at
+FROM shop_sales_feed GROUP BY customer_id""",
+    }
+
+
+REFERENCE_SQL.update(_stream_sql())
+REFERENCE_SQL["stream_on_time_daily_revenue"] = REFERENCE_SQL["on_time_daily_revenue"]

@@ -120,3 +120,56 @@ def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
         "year", "month", "new_customers", money("_new").alias("new_revenue"),
         "returning_customers", money("_ret").alias("returning_revenue"),
     )
+
+
+# Reference SQL (DuckDB) for revenue over time, over the clean tables.
+def _sql():
+    from ..functions.numbers import ratio_sql
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    names = "(['January','February','March','April','May','June','July','August','September','October','November','December'])"
+
+    def growth(keys: str, order: str) -> str:
+        prev = f"lag(cur) OVER (ORDER BY {order})"
+        return f"""g AS (SELECT {keys}, coalesce(sum(revenue), 0) AS cur FROM clean_sales
+      WHERE transaction_date IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, {prev} AS prev FROM g)"""
+
+    def cols(cur: str) -> str:
+        return f"""{cur}::DOUBLE AS current_revenue,
+       coalesce(cur - prev, 0)::DOUBLE AS revenue_change,
+       coalesce(prev, 0)::DOUBLE AS previous_revenue,
+       coalesce({ratio_sql('cur - prev', 'prev', num_scale=2, den_scale=2, times=100)}, 0) AS pct_growth"""
+
+    return {
+        "monthly_revenue_growth": f"""WITH {C},
+{growth('month(transaction_date)::INT AS month_num', 'month_num')}
+SELECT {names}[month_num] AS month_name, month_num, {cols('cur')} FROM l""",
+        "monthly_revenue_growth_by_year": f"""WITH {C},
+{growth('year(transaction_date)::INT AS year, month(transaction_date)::INT AS month_num', 'year, month_num')}
+SELECT year, {names}[month_num] AS month_name, month_num, {cols('cur')} FROM l""",
+        "yearly_revenue": f"""WITH {C},
+{growth('year(transaction_date)::INT AS year', 'year')}
+SELECT year, cur::DOUBLE AS revenue, coalesce(prev, 0)::DOUBLE AS previous_revenue,
+       coalesce(cur - prev, 0)::DOUBLE AS revenue_change,
+       coalesce({ratio_sql('cur - prev', 'prev', num_scale=2, den_scale=2, times=100)}, 0) AS pct_growth
+FROM l""",
+        "monthly_active_customers": f"""WITH {C}
+SELECT year(transaction_date)::INT AS year, month(transaction_date)::INT AS month,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT transaction_id) AS receipts,
+       sum(revenue)::DOUBLE AS revenue
+FROM clean_sales WHERE transaction_date IS NOT NULL GROUP BY ALL""",
+        "new_vs_returning_revenue": f"""WITH {C},
+k AS (SELECT * FROM clean_sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT customer_id, date_trunc('month', min(transaction_date)) AS first_month FROM k GROUP BY customer_id),
+j AS (SELECT k.*, date_trunc('month', transaction_date) AS mon, f.first_month FROM k JOIN f USING (customer_id))
+SELECT year(mon)::INT AS year, month(mon)::INT AS month,
+       count(DISTINCT CASE WHEN mon = first_month THEN customer_id END) AS new_customers,
+       coalesce(sum(CASE WHEN mon = first_month THEN revenue END), 0)::DOUBLE AS new_revenue,
+       count(DISTINCT CASE WHEN mon > first_month THEN customer_id END) AS returning_customers,
+       coalesce(sum(CASE WHEN mon > first_month THEN revenue END), 0)::DOUBLE AS returning_revenue
+FROM j GROUP BY ALL""",
+    }
+
+
+REFERENCE_SQL = _sql()

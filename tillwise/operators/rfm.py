@@ -119,3 +119,39 @@ def rfm_segment_migration(
     return moved.groupBy(
         F.coalesce("segment_before", F.lit("None")).alias("segment_before"), "segment_after"
     ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+# Reference SQL (DuckDB) for RFM, over the clean tables: exact NTILE windows.
+def _sql():
+    from .cleaning import CLEAN_CTES_SQL as C
+
+    segments = """CASE WHEN r_score = 5 AND f_score = 5 AND m_score = 5 THEN 'Good Customer'
+      WHEN r_score >= 4 AND f_score >= 4 THEN 'Loyal Customer'
+      WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customer'
+      WHEN r_score <= 2 AND f_score >= 4 THEN 'At Risk'
+      WHEN r_score <= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Potential Loyalist'
+      WHEN r_score <= 2 AND m_score >= 4 THEN 'Can Not Lose Them'
+      WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+      ELSE 'Needs Attention' END"""
+    scored = f"""WITH {C},
+m AS (SELECT customer_id, max(transaction_date) AS last, count(*) AS frequency, sum(revenue) AS monetary
+      FROM clean_sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1),
+r AS (SELECT customer_id, datediff('day', last, (SELECT max(last) FROM m))::INT AS recency, frequency, monetary FROM m),
+s AS (SELECT *, ntile(5) OVER (ORDER BY recency DESC, customer_id)::INT AS r_score,
+        ntile(5) OVER (ORDER BY frequency, customer_id)::INT AS f_score,
+        ntile(5) OVER (ORDER BY monetary NULLS FIRST, customer_id)::INT AS m_score FROM r),
+g AS (SELECT *, {segments} AS segment FROM s),
+seg AS (SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary, r_score, f_score, m_score, segment,
+          (sum(monetary) OVER (PARTITION BY segment))::DOUBLE AS total_revenue FROM g)"""
+    return {
+        "rfm_segments": f"{scored} SELECT * FROM seg",
+        "rfm_segment_summary": f"""{scored}
+SELECT segment, count(*) AS customers, sum(monetary)::DECIMAL(23,2)::DOUBLE AS total_revenue,
+       avg(recency) AS avg_recency, avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary
+FROM seg GROUP BY segment""",
+        "rfm_score_codes": f"""{scored}
+SELECT concat(r_score, f_score, m_score) AS rfm_code, segment, count(*) AS customers FROM seg GROUP BY ALL""",
+    }
+
+
+REFERENCE_SQL = _sql()

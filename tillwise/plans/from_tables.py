@@ -17,6 +17,8 @@ from ..operators import customers as cust, products as prod, revenue, rfm
 from ..session import work_path
 from ..sources.tables import read_customers, read_products, read_sales_feed
 from ..functions.dates import parse_day_first
+from ..streaming import feed as stream_jobs
+from ..streaming.feed import FeedSource
 from . import jobs
 
 
@@ -332,3 +334,33 @@ def repeat_purchase_propensity(spark: SparkSession, d: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
     return models.category_revenue_forecast(read_products(spark, d), _sales(spark, d))
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, d: str, job: str) -> str:
+    # one checkpoint per source folder, so progress never mixes two feeds
+    import hashlib
+
+    tag = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "streams", job, tag)
+
+
+def _feed_source(d: str) -> FeedSource:
+    return FeedSource(folder=d, file_glob="shop_sales_feed.parquet")
+
+
+def stream_ingest_sales(spark: SparkSession, d: str) -> DataFrame:
+    return stream_jobs.stream_ingest_sales(spark, _feed_source(d), _stream_dir(spark, d, "ingest"))
+
+
+def stream_monthly_revenue(spark: SparkSession, d: str) -> DataFrame:
+    return stream_jobs.stream_monthly_revenue(spark, _feed_source(d), _stream_dir(spark, d, "monthly"))
+
+
+def stream_customer_transaction_counts(spark: SparkSession, d: str) -> DataFrame:
+    return stream_jobs.stream_customer_transaction_counts(spark, _feed_source(d), _stream_dir(spark, d, "customers"))
+
+
+def stream_on_time_daily_revenue(spark: SparkSession, d: str) -> DataFrame:
+    return stream_jobs.stream_on_time_daily_revenue(spark, _feed_source(d), _stream_dir(spark, d, "on_time"))
