@@ -9,6 +9,8 @@ that keep tables write them below the cluster's shared folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,16 @@ from ..streaming.feed import FeedSource
 from . import jobs
 
 
+def _source_dir(spark: SparkSession, d: str, *job: str) -> str:
+    """Working folder of an incremental job, one per source folder.
+
+    Incremental jobs remember how far they got; keying their folder by the
+    source keeps the progress of two different feeds apart.
+    """
+    tag = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, *job, tag)
+
+
 def _clean(spark: SparkSession, tables_dir: str):
     customers = cleaning.clean_customers(read_customers(spark, tables_dir))
     products = read_products(spark, tables_dir)
@@ -124,7 +136,8 @@ def quarantine_invalid_sales(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_feed_by_load_day(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.merge_feed_by_load_day(spark, read_sales_feed(spark, d), work_path(spark, "merged_sale_lines"))
+    target = _source_dir(spark, d, "merged_sale_lines")
+    return jobs.merge_feed_by_load_day(spark, read_sales_feed(spark, d), target)
 
 
 def sales_feed_quality_report(spark: SparkSession, d: str) -> DataFrame:
@@ -339,11 +352,7 @@ def category_revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, d: str, job: str) -> str:
-    # one checkpoint per source folder, so progress never mixes two feeds
-    import hashlib
-
-    tag = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag)
+    return _source_dir(spark, d, "streams", job)
 
 
 def _feed_source(d: str) -> FeedSource:

@@ -8,6 +8,7 @@ the library reads it from the session and never invents a local one.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    Raises if the session names none: a machine-local fallback would break
-    as soon as a second executor joined.
+    On a cluster the session must name one: a machine-local fallback would
+    break as soon as a second executor joined, so this raises.  Only a
+    local-mode session (one machine, as in tests) without a setting gets a
+    fresh scratch folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
