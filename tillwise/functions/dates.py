@@ -30,19 +30,21 @@ MONTH_NAMES = (
 def parse_day_first(text: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """Parse ``d/M/yy`` text into a date, NULL for anything else.
 
-    Years ``pivot``..99 mean 19xx and 00..``pivot``-1 mean 20xx.  The parts
-    are rebuilt as ISO text and read by the strict ISO parser, which rejects
-    impossible days such as 31 February or 29 February in a common year.
-    Input that is already a ``DATE`` passes through unchanged.
+    Years ``pivot``..99 mean 19xx and 00..``pivot``-1 mean 20xx.  The text
+    must match the pattern exactly and name a real calendar day (29 February
+    only in leap years).  The date is assembled from its integer parts with
+    ``try_make_timestamp_ntz``, which returns NULL for impossible days; no
+    formatter runs per row and no time zone is involved.
     """
     c = F.col(text) if isinstance(text, str) else text
-    ok = c.rlike(DAY_FIRST_PATTERN)
-    day = F.regexp_extract(c, DAY_FIRST_PATTERN, 1).cast("int")
-    month = F.regexp_extract(c, DAY_FIRST_PATTERN, 2).cast("int")
-    yy = F.regexp_extract(c, DAY_FIRST_PATTERN, 3).cast("int")
-    year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    day = F.substring_index(c, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(c, "/", 2), "/", -1).try_cast("int")
+    yy = F.substring_index(c, "/", -1).try_cast("int")
+    # pivot..99 -> 1900+, 0..pivot-1 -> 2000+, with yy written once
+    year = (yy + F.lit(100 - pivot)) % 100 + F.lit(1900 + pivot)
+    zero = F.lit(0)
+    built = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    return F.when(c.rlike(DAY_FIRST_PATTERN), built)
 
 
 def month_name(d: Column | str) -> Column:
