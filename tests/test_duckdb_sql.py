@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL over the same Parquet tables."""
+"""Each query against its DuckDB SQL over the same Parquet tables."""
 
 import datetime as dt
 import os
@@ -18,7 +18,7 @@ SQL = {
     "label_blank_locations": cleaning.LABEL_BLANK_LOCATIONS_SQL,
 }
 for _m in (products, customers, revenue, cohorts, dashboard, feed, rfm):
-    SQL.update(_m.REFERENCE_SQL)
+    SQL.update(_m.DUCKDB_SQL)
 
 STREAMS = {n for n in SQL if n.startswith("stream_")}
 
@@ -51,7 +51,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(set(SQL) - STREAMS))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     expected = _rows(_duck(path).execute(SQL[name]).fetchall())
     got = _rows(getattr(from_tables, name)(spark, path).collect())
@@ -59,7 +59,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_matches_reference_sql(spark, data_root, name):
+def test_stream_matches_duckdb_sql(spark, data_root, name):
     path = os.path.join(data_root, "sf0.001")
     expected = _rows(_duck(path).execute(SQL[name]).fetchall())
     got = _rows(getattr(from_tables, name)(spark, path).collect())

@@ -167,9 +167,9 @@ def update_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(name, expr)
 
 
-# Reference SQL (DuckDB) over views shop_customers, shop_products and
+# DuckDB SQL over views shop_customers, shop_products and
 # shop_sales_feed: the clean tables as common table expressions, used as the
-# prefix of every report's reference query.
+# prefix of every report query in DuckDB form.
 def _clean_ctes() -> str:
     from ..functions.dates import parse_day_first_sql
 

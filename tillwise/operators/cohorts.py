@@ -51,7 +51,7 @@ def cohort_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the cohort reports, over the clean tables.
+# DuckDB SQL for the cohort reports, over the clean tables.
 def _sql():
     from ..functions.numbers import ratio_sql
     from .cleaning import CLEAN_CTES_SQL as C
@@ -77,4 +77,4 @@ FROM j GROUP BY ALL""",
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

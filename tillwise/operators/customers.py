@@ -159,7 +159,7 @@ def receipt_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the customer reports, over the clean tables.
+# DuckDB SQL for the customer reports, over the clean tables.
 def _sql():
     from .cleaning import CLEAN_CTES_SQL as C
 
@@ -218,4 +218,4 @@ FROM clean_sales GROUP BY transaction_id""",
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

@@ -79,7 +79,7 @@ def executive_dashboard(sales: DataFrame, customers: DataFrame, products: DataFr
     return row.where(top_category.exists() & top_location.exists() & best_seller.exists())
 
 
-# Reference SQL (DuckDB) for the headline figures, over the clean tables.
+# DuckDB SQL for the headline figures, over the clean tables.
 def _sql():
     from ..functions.numbers import ratio_sql
     from .cleaning import CLEAN_CTES_SQL as C
@@ -104,4 +104,4 @@ FROM t, tc, tl, tp, rr""",
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

@@ -165,7 +165,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) for the feed housekeeping jobs, over the raw tables.
+# DuckDB SQL for the feed housekeeping jobs, over the raw tables.
 def _sql():
     from ..functions.dates import parse_day_first_sql
     from .cleaning import CLEAN_CTES_SQL as C
@@ -226,7 +226,7 @@ FROM shop_sales_feed GROUP BY ALL""",
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()
 
 
 def _stream_sql():
@@ -250,5 +250,5 @@ FROM shop_sales_feed GROUP BY customer_id""",
     }
 
 
-REFERENCE_SQL.update(_stream_sql())
-REFERENCE_SQL["stream_on_time_daily_revenue"] = REFERENCE_SQL["on_time_daily_revenue"]
+DUCKDB_SQL.update(_stream_sql())
+DUCKDB_SQL["stream_on_time_daily_revenue"] = DUCKDB_SQL["on_time_daily_revenue"]

@@ -122,7 +122,7 @@ def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for revenue over time, over the clean tables.
+# DuckDB SQL for revenue over time, over the clean tables.
 def _sql():
     from ..functions.numbers import ratio_sql
     from .cleaning import CLEAN_CTES_SQL as C
@@ -172,4 +172,4 @@ FROM j GROUP BY ALL""",
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()

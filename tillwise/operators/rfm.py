@@ -121,7 +121,7 @@ def rfm_segment_migration(
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
-# Reference SQL (DuckDB) for RFM, over the clean tables: exact NTILE windows.
+# DuckDB SQL for RFM, over the clean tables: exact NTILE windows.
 def _sql():
     from .cleaning import CLEAN_CTES_SQL as C
 
@@ -154,4 +154,4 @@ SELECT concat(r_score, f_score, m_score) AS rfm_code, segment, count(*) AS custo
     }
 
 
-REFERENCE_SQL = _sql()
+DUCKDB_SQL = _sql()
