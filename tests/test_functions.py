@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,13 @@ def test_round_ratio_money_scales(spark):
     assert r == 1.01
 
 
+def test_round_ratio_beyond_long_range(spark):
+    # the scaled quotient (about 3.3e20) does not fit in a long; it must stay exact
+    df = spark.createDataFrame([(1_000_000_000_000_007, 3), (-1_000_000_000_000_007, 3)], "n long, d long")
+    got = [r.e for r in df.select(round_ratio("n", "d", places=6, as_double=False).alias("e")).collect()]
+    assert got == [Decimal("333333333333335.666667"), Decimal("-333333333333335.666667")]
+
+
 def test_month_helpers_and_labels(spark):
     df = spark.createDataFrame(
         [(dt.date(2023, 1, 31), dt.date(2023, 2, 1), "")], "a date, b date, loc string"

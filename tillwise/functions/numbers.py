@@ -52,9 +52,11 @@ def round_ratio(
     top = F.abs(p) * 2 + F.abs(q)
     bottom = F.abs(q) * 2
     # exact floor(top / bottom): subtract the remainder, then divide evenly
+    # (decimal(38,0) throughout, so no long overflow); the sign is a factor
+    # rather than two branches, so the expression is not written twice
     whole = ((top - F.pmod(top, bottom)) / bottom).cast(_WHOLE)
-    signed = F.when((p < 0) != (q < 0), -whole).otherwise(whole)
-    exact = (signed / F.lit(10**places)).cast(f"decimal(38,{places})")
+    sign = F.when((p < 0) != (q < 0), F.lit(-1)).otherwise(F.lit(1)).cast(_WHOLE)
+    exact = (whole * sign / F.lit(10**places)).cast(f"decimal(38,{places})")
     return F.when(q != 0, exact.cast("double") if as_double else exact)
 
 
