@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import benchmark_matches
+from tillwise.llm.language_model import score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.packing import pack_documents
@@ -43,6 +44,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_documents(read_table(spark, tables_dir, "documents"))
 
 
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_texts(docs, train_language_model(docs.where(id_remainder(10) != 0)))
+    return scored.select("doc_id", (id_remainder(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by similar four-word shingle sets."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
