@@ -13,6 +13,7 @@ from tillwise.llm.licenses import find_licenses
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.sharding import shard_documents
+from tillwise.llm.similar_vectors import similar_vectors
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.token_files import read_token_files, token_checksums, write_token_files
 from tillwise.llm.toxicity import score_toxicity, train_toxicity
@@ -80,3 +81,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements in all documents."""
     return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of 0.95 or more."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings"))
