@@ -145,10 +145,15 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Rows ``band, id, pivot`` of the bands that two or more classes share; pivot is the smallest id."""
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    return banded.join(pivots.drop("n"), "band")
+    """Rows ``band, id, pivot`` of the bands that two or more classes share.
+
+    The pivot is the class with the first document, which the others were
+    most likely copied from.
+    """
+    banded = classes.select("id", "first_doc", F.explode("bands").alias("band"))
+    first = F.min(F.struct("first_doc", "id")).getField("id")
+    pivots = banded.groupBy("band").agg(first.alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    return banded.select("id", "band").join(pivots.drop("n"), "band")
 
 
 def _pairs_across_components(members: DataFrame, components: DataFrame, signatures: DataFrame,
