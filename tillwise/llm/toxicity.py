@@ -33,7 +33,7 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000, steps: int = 300) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, steps: int = 300) -> ToxicityModel:
     """Fit a model on the documents whose ``labels.toxic`` is 1 or 0.
 
     At most ``rows_per_label`` documents of each label are used, chosen by a
