@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning
@@ -54,10 +55,11 @@ def test_sigma_outliers_use_population_deviation(spark):
     assert kept.count() == 11
 
 
-def test_constant_prices_remove_nothing(spark):
-    df = _prices(spark, ["5", "5", "5", None])
+@pytest.mark.parametrize("price, lines", [("5", 3), ("0.10", 3), ("4.35", 10), ("19.99", 1000)])
+def test_constant_prices_remove_nothing(spark, price, lines):
+    df = _prices(spark, [price] * lines + [None]).repartition(3)
     assert cleaning.find_sigma_outliers(df).count() == 0
-    assert cleaning.remove_sigma_outliers(df).count() == 4
+    assert cleaning.remove_sigma_outliers(df).count() == lines + 1
 
 
 def test_delete_where_keeps_unknown(spark):

@@ -25,6 +25,7 @@ def test_parse_day_first_strict(spark):
         " 1/2/20": None,
         "1/2/20 ": None,
         "1/2/2020": None,
+        "1/2/20\n": None,
         "??/??/??": None,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")

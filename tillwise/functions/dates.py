@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day/month/two-digit year, one or two digits for day and month, nothing else.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 # Two-digit years from this value up are read as 19xx, below it as 20xx.
 CENTURY_PIVOT = 70

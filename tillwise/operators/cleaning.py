@@ -77,14 +77,22 @@ def remove_iqr_outliers(df: DataFrame, col: str = "age", k: float = 1.5) -> Data
 def price_bounds(df: DataFrame, col: str = "price", k: float = 3.0) -> DataFrame:
     """One row ``lower, upper`` = mean -/+ k population standard deviations of ``col``.
 
-    Every non-NULL value counts, repeats included.  The population deviation
-    divides by the count (``stddev_pop``), not by count - 1.
+    Every non-NULL value counts, repeats included, to four decimal places.
+    The population deviation divides by the count, not by count - 1.  Sums are
+    exact, so the bounds don't depend on how rows are partitioned, and equal
+    values are their own bounds.
     """
-    x = F.col(col).cast("double")
-    stats = df.agg(F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_sd"))
-    return stats.select(
-        (F.col("_mean") - F.lit(float(k)) * F.col("_sd")).alias("lower"),
-        (F.col("_mean") + F.lit(float(k)) * F.col("_sd")).alias("upper"),
+    x = F.col(col).cast("decimal(14,4)")
+    sums = df.agg(F.count(x).alias("_n"), F.sum(x).cast("double").alias("_sum"),
+                  F.sum(x * x).cast("double").alias("_squares"),
+                  F.min(x).cast("double").alias("_min"), F.max(x).cast("double").alias("_max"))
+    mean = F.col("_sum") / F.nullif("_n", F.lit(0))
+    variance = F.greatest(F.col("_squares") / F.nullif("_n", F.lit(0)) - mean * mean, F.lit(0.0))
+    reach = F.lit(float(k)) * F.sqrt(variance)
+    equal = F.col("_min") == F.col("_max")
+    return sums.select(
+        F.when(equal, F.col("_min")).otherwise(mean - reach).alias("lower"),
+        F.when(equal, F.col("_max")).otherwise(mean + reach).alias("upper"),
     )
 
 

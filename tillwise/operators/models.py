@@ -118,11 +118,11 @@ def repeat_purchase_propensity(
     )
 
 
-def category_revenue_forecast(products: DataFrame, sales: DataFrame, history_months: int = 24) -> DataFrame:
+def category_revenue_forecast(products: DataFrame, sales: DataFrame, history_months: int | None = None) -> DataFrame:
     """Next month's revenue per category from a trend and seasonal fit.
 
-    Per category, monthly revenue over the last ``history_months`` months is
-    fitted with a least-squares line (``regr_slope``/``regr_intercept``); the
+    Per category, monthly revenue (all of it, or the last ``history_months``
+    months) is fitted with a least-squares line (``regr_slope``/``regr_intercept``); the
     forecast is the line's value next month scaled by that calendar month's
     average ratio of actual to fitted revenue in earlier years, when known.
     """
@@ -135,7 +135,9 @@ def category_revenue_forecast(products: DataFrame, sales: DataFrame, history_mon
     ).agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"))
     last = monthly.agg(F.max("month")).scalar()
     idx = (F.year("month") - F.year(last)) * 12 + (F.month("month") - F.month(last))
-    recent = monthly.withColumn("t", idx.cast("double")).filter(F.col("t") > -history_months)
+    recent = monthly.withColumn("t", idx.cast("double"))
+    if history_months is not None:
+        recent = recent.filter(F.col("t") > -history_months)
     fit = recent.groupBy("category").agg(
         F.regr_slope("revenue", "t").alias("slope"),
         F.regr_intercept("revenue", "t").alias("intercept"),

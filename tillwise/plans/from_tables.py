@@ -356,7 +356,8 @@ def _stream_dir(spark: SparkSession, d: str, job: str) -> str:
 
 
 def _feed_source(d: str) -> FeedSource:
-    return FeedSource(folder=d, file_glob="shop_sales_feed.parquet")
+    """The feed as one file or as a folder of part files; a pattern matches either."""
+    return FeedSource(folder=f"{d}/shop_sales_feed.parque[t]")
 
 
 def stream_ingest_sales(spark: SparkSession, d: str) -> DataFrame:

@@ -12,11 +12,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
 from ..operators import cleaning, customers as cust, dashboard, feed as feedops
 from ..operators import products as prod, revenue, rfm, cohorts
-from ..sources.sinks import current_note, read_table, write_and_read, write_table
+from ..session import shared_dir
+from ..sources.sinks import read_table, write_and_read, write_table
 from ..sources.tables import SALE_LINE_KEY
 
 
@@ -39,12 +42,13 @@ def write_sales_partitioned(sales: DataFrame, out_path: str) -> DataFrame:
     """Keep clean sales partitioned by sale year and month; returns the table read back.
 
     Readers that filter on ``sale_year``/``sale_month`` list only the matching
-    folders.  Lines without a date land in the NULL partition.
+    folders.  Lines without a date land in the NULL partition.  Large months
+    are split over several tasks and files.
     """
     laid_out = sales.withColumns({
         "sale_year": F.year("transaction_date"),
         "sale_month": F.month("transaction_date"),
-    }).repartition("sale_year", "sale_month")
+    }).hint("rebalance", "sale_year", "sale_month")
     return write_and_read(laid_out, out_path, partition_by=("sale_year", "sale_month"))
 
 
@@ -135,49 +139,40 @@ def merge_feed_by_load_day(
     feed: DataFrame,
     target_path: str,
     max_days: int | None = None,
+    days_per_commit: int = 90,
 ) -> DataFrame:
-    """Upsert the feed into a sale-line table, one UTC load day after another.
-
-    The target holds one row per sale line with its first and last landing
-    time and the number of distinct deliveries.  Each commit records the last
-    merged load day; days up to it are never merged again, so rerunning after
-    a stop resumes with the first unmerged day and re-merging changes
-    nothing.  ``max_days`` limits how many new days one call merges (all by
-    default).  Days are disjoint in ``loaded_at``, so merging several at once
-    gives the rows merging them one by one would.
+    """Merge the feed into a sale-line table, one UTC load day after another.
+
+    Returns one row per sale line with its first and last landing time and
+    the number of distinct deliveries.  ``target_path`` holds one folder of
+    deliveries per load day, and a merge only adds what a day still lacks.  So
+    merging again changes nothing, lines that land later on a merged day are
+    added, and a rerun after a stop goes on with the oldest unmerged day.  A
+    first load commits ``days_per_commit`` days at a time.  ``max_days``
+    limits how many days one call merges (all by default).
     """
-    done = current_note(spark, target_path)
-    staged = feed.withColumn("_day", utc_date("loaded_at"))
-    if done:
-        staged = staged.filter(F.col("_day") > F.lit(done).cast("date"))
-    if max_days is not None:
-        days = staged.select("_day").distinct().orderBy("_day").limit(max_days)
-        staged = staged.join(days, "_day", "left_semi")
-    last_day = staged.agg(F.max("_day")).first()[0]
-    if last_day is None:
-        return read_table(spark, target_path)
-    batch = staged.groupBy(*SALE_LINE_KEY).agg(
+    shared_dir(spark)
+    deliveries = feed.select(*SALE_LINE_KEY, "loaded_at").distinct().withColumn("load_day", utc_date("loaded_at"))
+    merged = _merged_deliveries(spark, target_path, deliveries.schema)
+    if merged is not None:
+        same = [deliveries[c].eqNullSafe(merged[c]) for c in deliveries.columns]
+        deliveries = deliveries.join(merged, same, "left_anti")
+    deliveries = deliveries.checkpoint()
+    days = [row.load_day for row in deliveries.select("load_day").distinct().orderBy("load_day").collect()][:max_days]
+    for at in range(0, len(days), days_per_commit):
+        batch = deliveries.filter(F.col("load_day").between(days[at], days[at:at + days_per_commit][-1]))
+        batch.hint("rebalance", "load_day").write.partitionBy("load_day").mode("append").parquet(target_path)
+    merged = _merged_deliveries(spark, target_path, deliveries.schema)
+    return (deliveries if merged is None else merged).groupBy(*SALE_LINE_KEY).agg(
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count_distinct("loaded_at").alias("deliveries"),
     )
-    if done:
-        merged = read_table(spark, target_path).unionByName(batch).groupBy(*SALE_LINE_KEY).agg(
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-    else:
-        merged = batch
-    location = write_table(merged, target_path, note=last_day.isoformat())
-    return spark.read.parquet(location)
-
-
-def merge_feed_day_by_day(spark: SparkSession, feed: DataFrame, target_path: str, days_per_merge: int = 1) -> DataFrame:
-    """Merge every unmerged load day, ``days_per_merge`` days per commit."""
-    while True:
-        before = current_note(spark, target_path)
-        table = merge_feed_by_load_day(spark, feed, target_path, days_per_merge)
-        if current_note(spark, target_path) == before:
-            return table
 
+
+def _merged_deliveries(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """What earlier merges wrote, or None before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None

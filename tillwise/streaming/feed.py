@@ -214,25 +214,18 @@ def stream_on_time_daily_revenue(
 ) -> DataFrame:
     """Daily revenue of sale lines that landed within ``max_days`` of the sale day.
 
-    Deliveries landing in time are deduplicated with a watermark on the sale
-    day, so the state for a day is dropped once the stream has moved
-    ``max_days + 1`` days past it; late deliveries go to a side table
-    unchanged.  A line counts as on time when any copy of it did, and as
+    The stream appends deliveries that landed in time to one table and late
+    ones to a side table.  It keeps no state for any day, so no line is lost
+    however late or early others arrive; repeated deliveries are removed when
+    the tables are read.  A line counts as on time when any copy of it did, and as
     late only when every copy was late.
     """
     lines = typed_sale_lines(source.read(spark)).filter(F.col("sale_date").isNotNull())
     lag = F.datediff(utc_date("loaded_at"), F.col("sale_date"))
-    flagged = lines.withColumn("_on_time", lag <= max_days).withColumn(
-        "_sale_ts", F.col("sale_date").cast("timestamp")
-    )
+    flagged = lines.withColumn("_on_time", lag <= max_days)
     base = posixpath.join(out_dir, "on_time")
-    on_time = (
-        flagged.filter(F.col("_on_time"))
-        .withWatermark("_sale_ts", f"{max_days + 1} days")
-        .dropDuplicatesWithinWatermark(list(SALE_LINE_KEY))
-        .drop("_on_time")
-    )
-    late = flagged.filter(~F.col("_on_time")).drop("_on_time", "_sale_ts")
+    on_time = flagged.filter(F.col("_on_time")).drop("_on_time")
+    late = flagged.filter(~F.col("_on_time")).drop("_on_time")
     for name, df in (("lines", on_time), ("late", late)):
         writer = (
             df.writeStream.format("parquet").outputMode("append")
