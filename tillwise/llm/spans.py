@@ -13,7 +13,7 @@ import numpy as np
 
 from tillwise.llm.words import hash_spans
 
-CACHE_SIZE = 2_000_000
+CACHE_SIZE = 600_000
 
 
 def cut_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
