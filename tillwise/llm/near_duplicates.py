@@ -2,14 +2,17 @@
 
 Every document is reduced to the minima of 160 hash functions over its word
 shingles.  Documents that agree on all five minima of one of 32 bands are
-candidates.  Two low bits of each minimum, packed into five longs, estimate
-the similarity of a candidate pair by counting bits; what passes is confirmed
-on the full shingle sets.  A pair at the similarity of 0.8 shares no band with
-a chance of 3 in a million.
+candidates.  A second set of minima, one for each 256th of the hash range,
+keeps four low bits of each.  Counting equal bits of two packed signatures
+estimates the similarity of a candidate pair; what passes is confirmed on the
+full shingle sets.  A pair at the similarity of 0.8 shares no band with a
+chance of 3 in a million.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +22,11 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.words import mix, shingle_sets, split_words, text_blocks
 from tillwise.session import fresh_path
 
-HASHES, BANDS, BITS = 160, 32, 2
+HASHES, BANDS = 160, 32
+#: Parts of the hash range with a minimum each, and the low bits kept of it.
+BINS, BITS = 256, 4
 #: Standard deviations by which an estimate may fall short before its pair is confirmed.
-SLACK = 5
+SLACK = 4.5
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(4).integers(0, 1 << 32, HASHES, dtype=np.uint32)
 _SKETCH = "doc_id long, text_key long, n_shingles long, id long, bands array<long>, signature array<long>"
@@ -77,11 +82,12 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     rows = classes.select("id", "row.doc_id", "row.text_key")
     members = _stored(_shared_buckets(classes))
     pivots = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    sets = _full_sets(docs, rows.join(members.select("id").distinct(), "id"), shingle_words)
     signatures = classes.select("id", "n", "signature")
     pairs = _with_signatures(pivots, signatures).where(_may_reach(percent)).select("a", "b")
-    links = _confirmed(docs, rows, pairs, shingle_words, percent)
+    links = _confirmed(sets, pairs, percent)
     rest = _pairs_across_components(members, connected_components(links), signatures, percent)
-    links = links.union(_confirmed(docs, rows, rest, shingle_words, percent))
+    links = links.union(_confirmed(sets, rest, percent))
     placed = (classes.select("id", "first_doc").join(connected_components(links), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     lowest = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -100,7 +106,7 @@ def _sketcher(shingle_words: int):
                 counts.append(len(shingles))
                 ids.append(_set_id(shingles))
                 bands.append(_band_keys(minima))
-                signatures.append(_packed(minima))
+                signatures.append(_packed(shingles))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("text_key"), pa.array(counts, pa.int64()),
                  pa.array(ids, pa.int64()), _lists(bands), _lists(signatures)],
@@ -133,10 +139,15 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _packed(minima: np.ndarray) -> np.ndarray:
-    """The low bits of all minima, packed into longs."""
-    low = (mix(minima.astype(np.uint64)) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS)
-    return (low << np.arange(0, 64, BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
+def _packed(shingles: np.ndarray) -> np.ndarray:
+    """Which bins hold a shingle, then each low bit of the bins' minima, as longs of 64 bins."""
+    bins = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    filled, first = np.unique(bins, return_index=True)
+    bits = np.zeros((BITS + 1, BINS), np.uint8)
+    bits[0, filled] = 1
+    for bit in range(BITS):
+        bits[bit + 1, filled] = shingles[first] >> np.uint64(bit) & np.uint64(1)
+    return np.packbits(bits, bitorder="little").view(np.int64)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -186,38 +197,42 @@ def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 def _may_reach(percent: int, a: str = "a_", b: str = "b_") -> Column:
     """Whether sizes and packed signatures leave room for the similarity.
 
-    Unequal minima agree in their low bits by chance, with probability
-    ``2**-BITS``; the estimate is corrected for that.
+    Different minima agree in their low bits by chance, with probability
+    ``2**-BITS``; the estimate is corrected for that.  Bins that neither
+    document fills say nothing and aren't counted.
     """
-    differing = F.lit(0)
-    for i in range(HASHES * BITS // 64):
-        bits = F.col(f"{a}signature")[i].bitwiseXOR(F.col(f"{b}signature")[i])
-        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        differing = differing + F.bit_count(either)
-    chance = 2.0 ** -BITS
-    similarity = (1 - differing / HASHES - chance) / (1 - chance)
-    wanted = percent / 100
-    agreeing = wanted + (1 - wanted) * chance
-    slack = SLACK * (agreeing * (1 - agreeing) / HASHES) ** 0.5 / (1 - chance)
+    longs = BINS // 64
+    filled, differing = F.lit(0), F.lit(0)
+    for i in range(longs):
+        x, y = ([F.get(f"{side}signature", F.lit(i + bit * longs)) for bit in range(BITS + 1)] for side in (a, b))
+        filled = filled + F.bit_count(x[0].bitwiseOR(y[0]))
+        differing = differing + F.bit_count(reduce(Column.bitwiseOR, (p.bitwiseXOR(q) for p, q in zip(x[1:], y[1:]))))
+    chance, wanted = 2.0 ** -BITS, percent / 100
+    # the more shingles of the union have a bin of their own, the less the estimate varies
+    union = (F.col(f"{a}n") + F.col(f"{b}n")) / (1 + wanted)
+    expected = BINS * (1 - F.exp(-union / BINS))
+    variance = (1 - wanted) * expected * (wanted * (1 - expected / union) + chance / (1 - chance))
     sizes = F.least(f"{a}n", f"{b}n") * 100 >= F.greatest(f"{a}n", f"{b}n") * percent
-    return sizes & (similarity >= wanted - slack)
-
+    return sizes & (differing / (1 - chance) - (1 - wanted) * filled <= SLACK * F.sqrt(variance))
 
-def _confirmed(docs: DataFrame, rows: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = _stored(pairs)
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    wanted = _stored(rows.join(ids, "id").toDF("id", "_doc_id", "_text_key"))
 
+def _full_sets(docs: DataFrame, rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``id, shingles`` of the documents named by ``rows``."""
     def full_sets(batches):
         for block in text_blocks(batches, "text"):
             sets = list(shingle_sets(split_words(block.column("text")), shingle_words))
             ids = pa.array(map(_set_id, sets), pa.int64())
             yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["id", "shingles"])
 
+    # the named rows grow with the corpus, so they are never broadcast
+    wanted = rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).hint("shuffle_hash")
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
     texts = docs.join(wanted, same_row, "left_semi").select("text")
-    sets = _stored(texts.mapInArrow(full_sets, "id long, shingles array<long>"))
+    return _stored(texts.mapInArrow(full_sets, "id long, shingles array<long>"))
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
