@@ -238,3 +238,15 @@ def test_a_word_has_followers_that_sum_to_one(spark):
     followers = spark.createDataFrame([(i, f"a {w}") for i, w in enumerate("abc")], "doc_id long, text string")
     assert model.tokens == 10 and model.distinct == 4
     assert score_texts(followers, model).where(F.col("score") > 0).count() == 0
+
+
+def test_rare_pairs_count_as_much_as_frequent_ones(docs):
+    """What is broadcast and how the filter is cut must not change the scores."""
+    whole = score_texts(docs, train_language_model(docs)).orderBy("doc_id", "score").collect()
+    model = train_language_model(docs, frequent=0.004, segment_tokens=1000)
+    assert model.segments > 3 and 0 < len(model.frequent.words) < 100
+    parts = score_texts(docs, model).orderBy("doc_id", "score").collect()
+    assert [row[:4] for row in parts] == [row[:4] for row in whole]
+    assert all(abs(a.base_score - b.base_score) < 1e-6 for a, b in zip(whole, parts))
+    # the filter takes about one pair in a hundred for a more frequent one
+    assert all(abs(a.score - b.score) < 0.3 + 0.01 * a.n_tokens for a, b in zip(whole, parts))

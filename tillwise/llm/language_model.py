@@ -2,10 +2,10 @@
 
 Word counts are exact.  Counts of word pairs are rounded down to steps of a
 geometric scale, and a pair is entered once for every step up to its own.
-Probing a pair step by step until one is missing gives its count back.  The
-filter, the frequent words and what each of them leaves to unseen pairs are
-broadcast; their size has a bound that doesn't depend on the corpus.  All
-rarer words are looked up by a join.
+Probing a pair step by step until one is missing gives its count back.  Every
+pair is entered, however rare.  The filter lies in segments of bounded size,
+whose number grows with the texts; probes are sent to their segment.  Only
+frequent words and pairs, whose number has a bound, are broadcast.
 """
 
 from __future__ import annotations
@@ -21,71 +21,51 @@ from pyspark.sql import functions as F
 from tillwise.llm.words import mix, split_words, text_blocks
 from tillwise.session import fresh_path
 
-#: Words with at least this part of all tokens are broadcast; there can't be more than its inverse.
-FREQUENT = 2.0 ** -18
-#: Pairs are counted between words with this part of all tokens, and kept with that part.
-PAIRED, KEPT = 2.0 ** -16, 2.0 ** -22
-#: Ratio of neighbouring steps of the count scale, and what each kept pair leaves to unseen ones.
+#: Words and pairs with at least this part of all tokens are broadcast; there can't be more than its inverse.
+FREQUENT = 2.0 ** -20
+#: Tokens for each segment of the filter.
+SEGMENT_TOKENS = 1 << 21
+#: Ratio of neighbouring steps of the count scale, and what each pair leaves to unseen ones.
 STEP, DISCOUNT = 1.25, 0.5
-SEGMENTS, PROBES, BITS_PER_ENTRY = 64, 6, 10
+PROBES, BITS_PER_ENTRY = 6, 10
 #: Stands for the end of a text.
 END = np.uint64(1)
-_INDEX_BITS = 18
+_COUNTED = "segment long, bits binary, words binary, counts binary, seen binary, pairs binary, steps binary"
+_PROBES = "segment long, row binary, before binary, pair binary, share binary"
 
 
-class PairFilter(NamedTuple):
-    """Bits of the log-frequency Bloom filter, in equal segments, and the count of its first step."""
+class Words(NamedTuple):
+    """Words in ascending order of their hashes, with their counts.
 
-    bits: np.ndarray
-    first: float
+    ``seen`` is the part of that count that goes to the followers known from the texts.
+    """
 
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The rounded count of each pair; 0 for those never entered."""
-        found, places, step = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        while len(places):
-            for probe in range(PROBES):
-                bits = _bit(pairs[places], step, probe, self.bits.shape[1] * 8)
-                places = places[self.bits[pairs[places] % SEGMENTS, bits >> 3] >> (bits & 7) & 1 == 1]
-            found[places] = self.first * STEP ** step
-            step += 1
-        return found
+    words: np.ndarray
+    counts: np.ndarray
+    seen: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """Counts of the training texts: all words as a table, frequent words and pairs as arrays."""
+    """Counts of the training texts: all words and pairs as tables, frequent ones as arrays."""
 
     vocabulary: DataFrame
+    pairs: DataFrame
+    segments: int
     tokens: int
     distinct: int
-    frequent: FrequentWords
-    pairs: PairFilter
-
-
-class FrequentWords(NamedTuple):
-    """Frequent words in ascending order of their hashes.
-
-    ``left`` is the part of a word's followers that no kept pair accounts for.
-    """
-
-    words: np.ndarray
-    counts: np.ndarray
-    paired: np.ndarray
-    left: np.ndarray
+    frequent: Words
+    frequent_pairs: np.ndarray
+    frequent_steps: np.ndarray
 
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """The place of each word, or -1."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
 
-
-def train_language_model(docs: DataFrame) -> LanguageModel:
+def train_language_model(docs: DataFrame, frequent: float = FREQUENT,
+                         segment_tokens: int = SEGMENT_TOKENS) -> LanguageModel:
     """Count the words and word pairs of all texts of ``docs``.
 
     Words are separated by white space, A-Z count as a-z, and each text ends
     with one more token.  Null texts count as empty, repeated rows as often as
-    they occur.
+    they occur.  ``frequent`` and ``segment_tokens`` say what is broadcast and
+    how large a segment is; the counts don't depend on them.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     path = fresh_path(spark, "language_model")
@@ -93,21 +73,26 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     counted.write.parquet(f"{path}/words")
     vocabulary = spark.read.schema(counted.schema).parquet(f"{path}/words")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = vocabulary.where(F.col("n") >= tokens * FREQUENT).toArrow()
+    rows = vocabulary.where(F.col("n") >= tokens * frequent).toArrow()
     words, counts = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(words)
     words, counts = words[order], counts[order]
-    frequent = FrequentWords(words, counts, counts >= tokens * PAIRED, np.ones(len(words)))
-    first = max(tokens * KEPT, 1.0)
-    step = F.floor(F.log(F.col("n") / first) / float(np.log(STEP)) + 1e-9).cast("int")
-    pairs = (texts.mapInArrow(_pair_counter(spark.sparkContext.broadcast(frequent)), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= first).select("pair", step.alias("step")))
+    segments = tokens // segment_tokens + 1
+    sent = spark.sparkContext.broadcast(words)
+    pairs = (texts.mapInArrow(_pair_counter(sent, segments), "segment long, pair binary, before binary, n binary")
+             .groupBy("segment").applyInArrow(_segment_builder(sent, tokens * frequent), _COUNTED))
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.schema(pairs.schema).parquet(f"{path}/pairs")
-    rounded = F.lit(first) * F.pow(F.lit(STEP), F.col("step")) - DISCOUNT
-    kept = pairs.groupBy(F.shiftright("pair", _INDEX_BITS).alias("word")).agg(F.sum(rounded).alias("n")).toArrow()
-    frequent.left[kept["word"].to_numpy()] -= kept["n"].to_numpy() / counts[kept["word"].to_numpy()]
-    return LanguageModel(vocabulary, tokens, distinct, frequent, PairFilter(_filter_bits(pairs), first))
+    # pairs of a frequent word lie in many segments
+    parts = pairs.select("words", "seen").mapInArrow(_frequent_parts(sent), "word long, seen double")
+    parts = parts.groupBy("word").agg(F.sum("seen").alias("seen")).toArrow()
+    seen = np.zeros(len(words))
+    seen[_find(words, parts["word"].to_numpy().view(np.uint64))] = parts["seen"].to_numpy()
+    often = pairs.select("pairs", "steps").toArrow()
+    keys, steps = _values(often["pairs"], np.uint64), _values(often["steps"], np.int64)
+    order = np.argsort(keys)
+    return LanguageModel(vocabulary, pairs.select("segment", "bits", "words", "counts", "seen"), segments, tokens,
+                         distinct, Words(words, counts, seen), keys[order], steps[order])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,20 +105,28 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark = docs.sparkSession
     total = model.tokens + 0.1 * (model.distinct + 1)
-    sent = spark.sparkContext.broadcast((model.frequent, model.pairs, total))
+    sent = spark.sparkContext.broadcast((model.frequent, model.frequent_pairs, model.frequent_steps, total))
     path = fresh_path(spark, "language_model")
     docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _scorer(sent), "row long, doc_id long, n_tokens long, n_frequent long, base double, gain double, "
-                       "rare array<long>").write.parquet(path)
+                       "before binary, word binary").write.parquet(path)
     scored = spark.read.parquet(path)
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"),
-                                   F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / total)).alias("rare_base"))
+    open_tokens = scored.select("row", "before", "word")
+    rare = (open_tokens.mapInArrow(_rare_tokens(sent), "row long, before long, word long")
+            .join(model.vocabulary, "word", "left").withColumn("share", (F.coalesce("n", F.lit(0)) + 0.1) / total))
+    path = fresh_path(spark, "language_model")
+    rare.write.parquet(path)
+    rare = spark.read.schema(rare.schema).parquet(path)
+    probes = open_tokens.mapInArrow(_frequent_probes(sent, model.segments), _PROBES).union(
+        rare.where(F.col("before") != int(END)).mapInArrow(_rare_probes(sent, model.segments), _PROBES))
+    gains = (probes.groupBy("segment").cogroup(model.pairs.groupBy("segment"))
+             .applyInArrow(_segment_gains(sent), "row long, more double").groupBy("row").agg(F.sum("more").alias("more")))
+    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10("share")).alias("rare_base"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("before", "word").join(rare, "row", "left").join(gains, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+        (base + F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("score"))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,80 +135,208 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in an ascending array, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[at] == values, at, -1)
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + words)
+
+
+def _segment_of(before: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, segments: int) -> np.ndarray:
+    """All pairs of a rare first word share a segment; those of a frequent one are dealt."""
+    return np.where(_find(frequent, before) >= 0, pairs, mix(before)) % np.uint64(segments)
+
+
+def _dealt(segment: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """One row for each segment, with its values of every column as bytes."""
+    order = np.argsort(segment, kind="stable")
+    held, starts = np.unique(segment[order], return_index=True)
+    edges = np.append(starts, len(order))
+    return [pa.array(held.astype(np.int64)), *(_bytes(column[order], edges) for column in columns)]
+
+
+def _bytes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Runs of values between ascending edges as the bytes of one row each."""
+    offsets = (edges * values.itemsize).astype(np.int64)
+    held = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, held).cast(pa.binary())
+
+
+def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """The values of all rows of a column of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _count_words(batches):
     for block in text_blocks(batches, "text"):
         words, counts = np.unique(_tokens(block.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _pair_counter(sent):
+def _pair_counter(sent, segments: int):
     def count_pairs(batches):
         for block in text_blocks(batches, "text"):
-            pairs = _pairs(_tokens(block.column("text"))[0], sent.value)[2]
-            pairs, counts = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+            tokens = _tokens(block.column("text"))[0]
+            ends = np.flatnonzero(tokens[:-1] != END) + 1
+            pairs, at, counts = np.unique(_pair_keys(tokens[ends - 1], tokens[ends]), return_index=True, return_counts=True)
+            before = tokens[ends - 1][at]
+            yield pa.RecordBatch.from_arrays(
+                _dealt(_segment_of(before, pairs, sent.value, segments), pairs, before, counts),
+                ["segment", "pair", "before", "n"])
     return count_pairs
 
 
-def _pairs(tokens: np.ndarray, frequent: FrequentWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's place among the frequent words, which tokens end a countable pair, and those pairs."""
-    at = frequent.find(tokens)
-    able = np.append(frequent.paired, False)[at]
-    ends = np.flatnonzero(able[1:] & able[:-1] & (tokens[:-1] != END)) + 1
-    return at, ends, at[ends - 1] << _INDEX_BITS | at[ends]
+def _segment_builder(sent, often: float):
+    def build(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        pairs, at, same = np.unique(_values(rows["pair"], np.uint64), return_index=True, return_inverse=True)
+        counts = np.bincount(same, _values(rows["n"], np.int64))
+        steps = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
+        words, place = np.unique(_values(rows["before"], np.uint64)[at], return_inverse=True)
+        held = (_filter_bits(pairs, steps), words, np.bincount(place, counts).astype(np.int64),
+                np.bincount(place, STEP ** steps - DISCOUNT), pairs[counts >= often], steps[counts >= often])
+        return pa.table([pa.array([key[0].as_py()], pa.int64()), *(pa.array([one.tobytes()], pa.binary()) for one in held)],
+                        ["segment", "bits", "words", "counts", "seen", "pairs", "steps"])
+    return build
+
+
+def _frequent_parts(sent):
+    def parts(batches):
+        for batch in batches:
+            words, seen = _values(batch.column("words"), np.uint64), _values(batch.column("seen"), np.float64)
+            held = _find(sent.value, words) >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(words[held].view(np.int64)), pa.array(seen[held])], ["word", "seen"])
+    return parts
 
 
 def _scorer(sent):
     def score(batches):
-        frequent, pair_filter, total = sent.value
+        frequent, pairs, steps, total = sent.value
         row = TaskContext.get().partitionId() << 33
-        share = (frequent.counts + 0.1) / total
         for block in text_blocks(batches, "text"):
             tokens, first = _tokens(block.column("text"))
-            at, ends, pairs = _pairs(tokens, frequent)
-            known = at >= 0
-            base = np.where(known, np.log10(np.append(share, 1.0))[at], 0.0)
-            # a word behind a frequent one has what the kept pairs leave, and its own pair's part
+            before = np.append(END, tokens[:-1])
+            at = _find(frequent.words, tokens)
+            known, begins = at >= 0, before == END
+            share = (np.append(frequent.counts, 0)[at] + 0.1) / total
+            base = np.where(known, np.log10(share), 0.0)
+            pair = np.where(begins, -1, _find(pairs, _pair_keys(before, tokens)))
+            often = np.flatnonzero(pair >= 0)
             gain = np.zeros(len(tokens))
-            follows = np.flatnonzero(known[:-1] & (tokens[:-1] != END)) + 1
-            gain[follows] = np.log10(frequent.left[at[follows - 1]])
-            counts = pair_filter.counts(pairs)
-            ends, counts = ends[counts > 0], counts[counts > 0]
-            before, own = at[ends - 1], share[at[ends]]
-            gain[ends] = np.log10((counts - DISCOUNT) / frequent.counts[before] / own + frequent.left[before])
-            offsets = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
+            gain[often] = _gains(STEP ** steps[pair[often]], share[often], frequent, _find(frequent.words, before[often]))
+            # other tokens need a rare word's count or a segment of the filter
+            left = ~(known & begins) & (pair < 0)
+            edges = np.concatenate([[0], np.cumsum(left)])[first]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + block.num_rows)), block.column("doc_id"), pa.array(np.diff(first)),
                  pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
                  pa.array(np.add.reduceat(base, first[:-1])), pa.array(np.add.reduceat(gain, first[:-1])),
-                 pa.ListArray.from_arrays(offsets, tokens[~known].view(np.int64))],
-                ["row", "doc_id", "n_tokens", "n_frequent", "base", "gain", "rare"])
+                 _bytes(before[left], edges), _bytes(tokens[left], edges)],
+                ["row", "doc_id", "n_tokens", "n_frequent", "base", "gain", "before", "word"])
             row += block.num_rows
     return score
 
 
+def _gains(counts: np.ndarray, share: np.ndarray, words: Words, at: np.ndarray) -> np.ndarray:
+    """What the word before adds to the log10 probability of words with a ``share`` of all tokens.
+
+    ``counts`` are those of the pairs, 0 for unseen ones, and ``at`` says where
+    the word before is in ``words``.  It gives its followers their part, and
+    the rest to all words by their share.
+    """
+    before = words.counts[at]
+    return np.log10(np.maximum(counts - DISCOUNT, 0) / before / share + 1 - words.seen[at] / before)
+
+
+def _open_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word before and word of each token that is still to be looked up."""
+    words = _values(batch.column("word"), np.uint64)
+    sizes = np.array([len(one) // 8 for one in batch.column("word").to_pylist()], np.int64)
+    return np.repeat(batch.column("row").to_numpy(), sizes), _values(batch.column("before"), np.uint64), words
+
+
+def _rare_tokens(sent):
+    def rare(batches):
+        for batch in batches:
+            row, before, words = _open_tokens(batch)
+            held = _find(sent.value[0].words, words) < 0
+            yield pa.RecordBatch.from_arrays([pa.array(row[held]), pa.array(before[held].view(np.int64)),
+                                              pa.array(words[held].view(np.int64))], ["row", "before", "word"])
+    return rare
+
+
+def _frequent_probes(sent, segments: int):
+    def probes(batches):
+        frequent, total = sent.value[0], sent.value[3]
+        for batch in batches:
+            row, before, words = _open_tokens(batch)
+            at = _find(frequent.words, words)
+            held = at >= 0
+            yield _probes(row[held], before[held], words[held], (frequent.counts[at[held]] + 0.1) / total, frequent, segments)
+    return probes
+
+
+def _rare_probes(sent, segments: int):
+    def probes(batches):
+        for batch in batches:
+            before, words = (batch.column(name).to_numpy().view(np.uint64) for name in ("before", "word"))
+            yield _probes(batch.column("row").to_numpy(), before, words, batch.column("share").to_numpy(),
+                          sent.value[0], segments)
+    return probes
+
+
+def _probes(row: np.ndarray, before: np.ndarray, words: np.ndarray, share: np.ndarray, frequent: Words,
+            segments: int) -> pa.RecordBatch:
+    pairs = _pair_keys(before, words)
+    return pa.RecordBatch.from_arrays(_dealt(_segment_of(before, pairs, frequent.words, segments), row, before, pairs, share),
+                                      ["segment", "row", "before", "pair", "share"])
+
+
+def _segment_gains(sent):
+    def gains(probes: pa.Table, segment: pa.Table) -> pa.Table:
+        frequent = sent.value[0]
+        row, before = _values(probes["row"], np.int64), _values(probes["before"], np.uint64)
+        pairs, share = _values(probes["pair"], np.uint64), _values(probes["share"], np.float64)
+        own = Words(*(_values(segment[name], kind) for name, kind in
+                      (("words", np.uint64), ("counts", np.int64), ("seen", np.float64))))
+        gain = np.zeros(len(row))
+        often, here = _find(frequent.words, before), _find(own.words, before)
+        counts = _filter_counts(_values(segment["bits"], np.uint8), pairs)
+        for words, at in ((frequent, often), (own, np.where(often < 0, here, -1))):
+            held = np.flatnonzero(at >= 0)
+            gain[held] = _gains(counts[held], share[held], words, at[held])
+        rows, place = np.unique(row, return_inverse=True)
+        return pa.table({"row": rows, "more": np.bincount(place, gain, len(rows)).astype(np.float64)})
+    return gains
+
+
 def _bit(pairs: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
-    """The bit that a probe for one step of each pair looks at, within its segment."""
-    return (mix(pairs.astype(np.uint64) * np.uint64(1024) + np.uint64(step * PROBES + probe))
-            % np.uint64(size)).astype(np.int64)
-
-
-def _filter_bits(pairs: DataFrame) -> np.ndarray:
-    """Enter all pairs, with one task for each segment of the filter."""
-    entries = pairs.agg(F.coalesce(F.sum(F.col("step") + 1), F.lit(0))).first()[0]
-    size = entries * BITS_PER_ENTRY // SEGMENTS // 8 + 64
-
-    def enter(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        keys, steps = rows["pair"].to_numpy(), rows["step"].to_numpy()
-        held = np.zeros(size * 8, dtype=bool)
-        for step in range(int(steps.max()) + 1):
-            for probe in range(PROBES):
-                held[_bit(keys[steps >= step], step, probe, size * 8)] = True
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()),
-                         "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
-
-    segments = pairs.groupBy((F.col("pair") % SEGMENTS).alias("segment")).applyInArrow(enter, "segment long, bits binary")
-    bits = np.zeros((SEGMENTS, size), np.uint8)
-    for row in segments.collect():
-        bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return bits
+    """The bit that a probe for one step of each pair looks at."""
+    return (mix(pairs * np.uint64(1024) + np.uint64(step * PROBES + probe)) % np.uint64(size)).astype(np.int64)
+
+
+def _filter_bits(pairs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """A segment of the filter that holds the given pairs."""
+    size = (int((steps + 1).sum()) * BITS_PER_ENTRY // 8 + 64) * 8
+    held = np.zeros(size, dtype=bool)
+    for step in range(int(steps.max(initial=-1)) + 1):
+        entered = pairs[steps >= step]
+        for probe in range(PROBES):
+            held[_bit(entered, step, probe, size)] = True
+    return np.packbits(held, bitorder="little")
+
+
+def _filter_counts(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The rounded count of each pair; 0 for those never entered."""
+    found, places, step = np.zeros(len(pairs)), np.arange(len(pairs) if len(bits) else 0), 0
+    while len(places):
+        for probe in range(PROBES):
+            bit = _bit(pairs[places], step, probe, len(bits) * 8)
+            places = places[bits[bit >> 3] >> (bit & 7) & 1 == 1]
+        found[places] = STEP ** step
+        step += 1
+    return found
