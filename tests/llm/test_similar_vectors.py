@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillwise.llm.similar_vectors import similar_vectors
+from tillwise.llm.similar_vectors import _audit, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, key int"
 
@@ -29,5 +29,15 @@ def test_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_recall_counts_small_groups_as_much_as_large_ones(spark):
+    random = np.random.default_rng(9)
+    pairs = np.repeat(random.normal(size=(20, 16)), 2, axis=0)
+    vectors = np.concatenate([np.repeat(random.normal(size=(1, 16)), 200, axis=0), pairs])
+    # the large group is found, and none of the pairs
+    table = [(i, 0 if i < 200 else i, v.tolist()) for i, v in enumerate(vectors)]
+    recall, missed = _audit(spark.createDataFrame(table, "key long, component long, embedding array<double>"), 0.95, 0)
+    assert recall < 0.1 and {frozenset(link) for link in missed} == {frozenset((i, i + 1)) for i in range(200, 240, 2)}
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

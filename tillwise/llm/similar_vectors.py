@@ -1,14 +1,17 @@
 """Near-duplicate vectors found by NN-descent.
 
-Every vector keeps a short list of near ones, begun by comparing vectors that
-lie on the same side of random planes.  Each round compares the neighbours of
-a vector with each other, since they are likely to be near too.  Links found so
-join vectors into components, and a component's members are then all compared,
-which completes the lists of vectors with more links than a list holds.
+Every vector keeps a short list of near ones.  Each round compares vectors that
+lie on the same side of new random planes, and then the neighbours of a vector
+with each other, since they are likely to be near too.  Links found so join
+vectors into components.  Rounds go on until no
+components join any more and a search among all vectors confirms the recall.
+In the end a component's members are all compared, which completes the lists of
+vectors with more links than a list holds.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -20,8 +23,8 @@ from tillwise.llm.components import connected_components
 from tillwise.session import fresh_path
 
 NEIGHBOURS, TABLES, BLOCK = 10, 8, 512
-#: Vectors whose links are searched among all others to measure recall, and the recall that ends the search.
-AUDITED, RECALL, MAX_ROUNDS = 1000, 0.97, 8
+#: Vectors whose links are searched among all others to measure recall, and the recall that the search must reach.
+AUDITED, RECALL = 4000, 0.97
 _NEAR = "key long, other long, cosine double"
 
 
@@ -45,17 +48,20 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     # equal vectors are one from here on
     points = _stored(rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")))
-    near = _stored(_first_neighbours(points, length))
-    links = near.where(F.col("cosine") >= min_cosine)
-    for _ in range(MAX_ROUNDS):
-        near = _stored(_closest(near))
-        found = _stored(_compared_neighbours(near, points))
-        links = links.union(found.where(F.col("cosine") >= min_cosine))
+    members, near, groups = points.withColumn("component", F.col("key")), None, None
+    for turn in itertools.count():
+        beside = _stored(_beside(members, length, min_cosine, turn))
+        near = _stored(_closest(beside if near is None else near.union(beside)))
+        found = _stored(_compared_neighbours(near, members, min_cosine))
         near = near.union(found)
-        components = _stored(connected_components(links.select(F.col("key").alias("a"), F.col("other").alias("b"))))
-        if _recall(points, components, min_cosine) >= RECALL:
+        links = beside.union(found).where(F.col("cosine") >= min_cosine).select("key", "other")
+        members = _joined(members, links)
+        recall, missed = _audit(members, min_cosine, turn)
+        if missed:
+            members = _joined(members, members.sparkSession.createDataFrame(missed, "key long, other long"))
+        before, groups = groups, members.select("component").distinct().count()
+        if groups == before and recall >= RECALL:
             break
-    members = points.join(components, points.key == components.id).drop("id")
     lowest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = (_link_counts(members, min_cosine).groupBy("key").agg(F.sum("links").alias("links"))
               .join(members.select("key", "component"), "key").join(lowest, "component").drop("component"))
@@ -66,10 +72,21 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
-def _first_neighbours(points: DataFrame, length: int) -> DataFrame:
-    """Nearest vectors among those on the same side of several random planes, for several sets of planes."""
-    planes = max(math.ceil(math.log2(max(points.count(), 1) / BLOCK * 2)), 1)
-    normals = np.random.default_rng(6).normal(size=(length, TABLES * planes))
+def _joined(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The same vectors with the components that further links make of theirs."""
+    known = members.select("key", F.col("component").alias("other"))
+    components = connected_components(known.union(links).toDF("a", "b")).toDF("key", "joined")
+    return _stored(members.join(components, "key", "left")
+                   .withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+
+
+def _beside(members: DataFrame, length: int, min_cosine: float, turn: int) -> DataFrame:
+    """Nearest vectors among those on the same side of several random planes, for several sets of planes.
+
+    Each ``turn`` has other planes.
+    """
+    planes = max(math.ceil(math.log2(max(members.count(), 1) / BLOCK * 2)), 1)
+    normals = np.random.default_rng([6, turn]).normal(size=(length, TABLES * planes))
 
     def sides(batches):
         for batch in batches:
@@ -77,17 +94,17 @@ def _first_neighbours(points: DataFrame, length: int) -> DataFrame:
             codes = above @ (1 << np.arange(planes)) * TABLES + np.arange(TABLES)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * TABLES
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("embedding"), pa.ListArray.from_arrays(offsets, codes.ravel())],
-                ["key", "embedding", "codes"])
+                [batch.column("key"), batch.column("component"), batch.column("embedding"),
+                 pa.ListArray.from_arrays(offsets, codes.ravel())], ["key", "component", "embedding", "codes"])
 
-    coded = _stored(points.select("key", "embedding").mapInArrow(
-        sides, "key long, embedding array<double>, codes array<long>"))
-    coded = coded.select("key", "embedding", F.explode("codes").alias("code"))
+    coded = _stored(members.select("key", "component", "embedding").mapInArrow(
+        sides, "key long, component long, embedding array<double>, codes array<long>"))
+    coded = coded.select("key", "component", "embedding", F.explode("codes").alias("code"))
     # places with many vectors are dealt to several tasks; later rounds find what lies across
     crowded = coded.groupBy("code").count().where(F.col("count") > 2 * BLOCK)
-    part = F.pmod(F.xxhash64("key", "code"), F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)))
+    part = F.pmod(F.xxhash64("key", "code", F.lit(turn)), F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)))
     dealt = coded.join(crowded, "code", "left").withColumn("part", part)
-    return dealt.groupBy("code", "part").applyInArrow(lambda rows: _nearest(rows, NEIGHBOURS), _NEAR)
+    return dealt.groupBy("code", "part").applyInArrow(lambda rows: _nearest(rows, NEIGHBOURS, min_cosine), _NEAR)
 
 
 def _closest(near: DataFrame) -> DataFrame:
@@ -97,7 +114,7 @@ def _closest(near: DataFrame) -> DataFrame:
         "key", "one.other", (-F.col("one.order")).alias("cosine"))
 
 
-def _compared_neighbours(near: DataFrame, points: DataFrame) -> DataFrame:
+def _compared_neighbours(near: DataFrame, points: DataFrame, min_cosine: float) -> DataFrame:
     """Compare the neighbours of every vector with each other, in both directions of the lists."""
     members = near.select(F.col("key").alias("hub"), F.col("other").alias("key")).union(
         near.select(F.col("other"), F.col("key"))).union(near.select("key", "key")).distinct()
@@ -106,14 +123,16 @@ def _compared_neighbours(near: DataFrame, points: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("key", "hub"), F.ceil(F.col("count") / (4 * NEIGHBOURS)))
     hubs = members.join(sizes, "hub").withColumn("hub", F.xxhash64("hub", part)).select("hub", "key")
     groups = points.count() // BLOCK + 1
-    dealt = hubs.join(points.select("key", "embedding"), "key").withColumn("group", F.pmod("hub", F.lit(groups)))
+    dealt = hubs.join(points.select("key", "component", "embedding"), "key").withColumn("group", F.pmod("hub", F.lit(groups)))
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("hub").combine_chunks()
         edges = np.flatnonzero(np.diff(rows["hub"].to_numpy())) + 1
         bounds = [0, *edges.tolist(), rows.num_rows]
-        keys, matrix = rows["key"].to_numpy(), _matrix(rows["embedding"].combine_chunks())
-        return pa.concat_tables(_nearest_of(keys[a:b], matrix[a:b], 3) for a, b in zip(bounds, bounds[1:]))
+        keys, component = rows["key"].to_numpy(), rows["component"].to_numpy()
+        matrix = _matrix(rows["embedding"].combine_chunks())
+        return pa.concat_tables(_nearest_of(keys[a:b], component[a:b], matrix[a:b], 3, min_cosine)
+                                for a, b in zip(bounds, bounds[1:]))
 
     return dealt.groupBy("group").applyInArrow(compare, _NEAR).distinct()
 
@@ -145,30 +164,47 @@ def _link_counts(members: DataFrame, min_cosine: float) -> DataFrame:
     return pairs.groupBy("group", "a", "b").applyInArrow(count, "key long, links long")
 
 
-def _recall(points: DataFrame, components: DataFrame, min_cosine: float) -> float:
-    """The part of the links of some vectors, searched among all, that lie within a component."""
-    sample = points.orderBy(F.xxhash64("key")).limit(AUDITED).select("key", "embedding").toArrow()
+def _audit(members: DataFrame, min_cosine: float, turn: int) -> tuple[float, list[tuple[int, int]]]:
+    """Search the links of some vectors among all: the part that lies within components, and links that don't.
+
+    Vectors come from different components, and each that has links counts the
+    same, so large groups don't hide what is missed among small ones.
+    """
+    one = members.groupBy("component").agg(F.min_by("key", F.xxhash64("key", F.lit(turn))).alias("key"))
+    one = one.orderBy(F.xxhash64("key", F.lit(turn))).limit(AUDITED).select("key")
+    sample = members.join(F.broadcast(one), "key").select("key", "component", "embedding").toArrow()
     if not sample.num_rows:
-        return 1.0
-    keys, queries = sample["key"].to_numpy(), _matrix(sample["embedding"].combine_chunks())
+        return 1.0, []
+    keys, component = sample["key"].to_numpy(), sample["component"].to_numpy()
+    queries = _matrix(sample["embedding"].combine_chunks())
 
     def search(batches):
         for batch in batches:
-            row, query = np.nonzero(_matrix(batch.column("embedding")) @ queries.T >= min_cosine)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[query]), batch.column("key").take(pa.array(row))], ["a", "b"])
-
-    true = points.select("key", "embedding").mapInArrow(search, "a long, b long").where("a <> b")
-    placed = true.join(components.toDF("a", "a_component"), "a", "left").join(components.toDF("b", "b_component"), "b", "left")
-    found = F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False))
-    return placed.agg(F.coalesce(F.avg(found.cast("int")), F.lit(1.0))).first()[0]
-
-
-def _nearest(rows: pa.Table, count: int) -> pa.Table:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                others = part.column("key").to_numpy()
+                linked = (queries @ _matrix(part.column("embedding")).T >= min_cosine) & (keys[:, None] != others)
+                across = linked & (component[:, None] != part.column("component").to_numpy())
+                held = np.flatnonzero(linked.any(axis=1))
+                missed = across[held].sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[held]), pa.array(linked[held].sum(axis=1)), pa.array(missed),
+                     pa.array(others[across[held].argmax(axis=1)], mask=missed == 0)], ["key", "links", "missed", "other"])
+
+    found = (members.select("key", "component", "embedding").mapInArrow(search, "key long, links long, missed long, other long")
+             .groupBy("key").agg(F.sum("links").alias("links"), F.sum("missed").alias("missed"), F.max("other").alias("other"))
+             .collect())
+    recall = sum(1 - row.missed / row.links for row in found) / len(found) if found else 1.0
+    return recall, [(row.key, row.other) for row in found if row.missed]
+
+
+def _nearest(rows: pa.Table, count: int, min_cosine: float) -> pa.Table:
     rows = rows.combine_chunks()
-    return _nearest_of(rows["key"].to_numpy(), _matrix(rows["embedding"].combine_chunks()), count)
+    return _nearest_of(rows["key"].to_numpy(), rows["component"].to_numpy(), _matrix(rows["embedding"].combine_chunks()),
+                       count, min_cosine)
 
 
-def _nearest_of(keys: np.ndarray, matrix: np.ndarray, count: int) -> pa.Table:
+def _nearest_of(keys: np.ndarray, component: np.ndarray, matrix: np.ndarray, count: int, min_cosine: float) -> pa.Table:
     """The ``count`` nearest others of each vector."""
     count = min(count, len(keys) - 1)
     cosines = matrix @ matrix.T
