@@ -29,6 +29,15 @@ def test_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_links_between_groups_that_fill_their_lists(spark):
+    random = np.random.default_rng(8)
+    centres = np.zeros((2, 16))
+    centres[0, 0], centres[1, :2] = 1, [0.96, 0.28]
+    vectors = np.repeat(centres, 30, axis=0) + random.normal(size=(60, 16)) * 1e-4
+    got = similar_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], SCHEMA)).collect()
+    assert {(row.n_links, row.component_id) for row in got} == {(59, 0)}
+
+
 def test_recall_counts_small_groups_as_much_as_large_ones(spark):
     random = np.random.default_rng(9)
     pairs = np.repeat(random.normal(size=(20, 16)), 2, axis=0)

@@ -3,7 +3,8 @@
 Every vector keeps a short list of near ones.  Each round compares vectors that
 lie on the same side of new random planes, and then the neighbours of a vector
 with each other, since they are likely to be near too.  Links found so join
-vectors into components.  Rounds go on until no
+vectors into components.  A list can be full of a vector's own component, so
+the nearest vector of another one is looked for as well.  Rounds go on until no
 components join any more and a search among all vectors confirms the recall.
 In the end a component's members are all compared, which completes the lists of
 vectors with more links than a list holds.
@@ -205,13 +206,18 @@ def _nearest(rows: pa.Table, count: int, min_cosine: float) -> pa.Table:
 
 
 def _nearest_of(keys: np.ndarray, component: np.ndarray, matrix: np.ndarray, count: int, min_cosine: float) -> pa.Table:
-    """The ``count`` nearest others of each vector."""
+    """The ``count`` nearest others of each vector, and its nearest link to another component."""
     count = min(count, len(keys) - 1)
     cosines = matrix @ matrix.T
     np.fill_diagonal(cosines, -2)
     nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count] if count else np.zeros((len(keys), 0), np.int64)
-    return pa.table({"key": np.repeat(keys, count), "other": keys[nearest].ravel(),
-                     "cosine": np.take_along_axis(cosines, nearest, axis=1).ravel()})
+    across = np.where(component[:, None] == component, -2, cosines)
+    other = across.argmax(axis=1)
+    linked = np.flatnonzero(across[np.arange(len(keys)), other] >= min_cosine)
+    return pa.table({"key": np.concatenate([np.repeat(keys, count), keys[linked]]),
+                     "other": np.concatenate([keys[nearest].ravel(), keys[other[linked]]]),
+                     "cosine": np.concatenate([np.take_along_axis(cosines, nearest, axis=1).ravel(),
+                                               across[linked, other[linked]]])})
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
