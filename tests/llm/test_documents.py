@@ -13,7 +13,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_matches, drop_contaminated
 from tillwise.llm.language_model import score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
-from tillwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tillwise.llm.near_duplicates import drop_near_duplicates, near_duplicates, with_clusters
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.sharding import contiguous_cuts, shard_documents
 from tillwise.llm.token_counts import count_tokens, prefix_counter, store_prefix_counts
@@ -187,6 +187,15 @@ def test_packing_respects_room_sources_and_copies(docs, rows, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark):
+    words = [f"word{i}" for i in range(100)]
+    table = [(i, " ".join([*words[:99], f"end{i}"]), f"s{i}", 1, 2) for i in range(4)] + [(9, None, "s9", 1, 2)]
+    docs = with_clusters(spark.createDataFrame([*table, table[0]], SCHEMA))
+    assert docs.count() == 6
+    packed = pack_documents(docs, cluster="cluster").where("doc_id < 9").collect()
+    assert len({row.bin_id for row in packed}) == len(packed) == 5
+
+
 def test_license_statements_with_changed_words(spark, empty):
     text = "Code é.\nLicensed under the Apache License, Version 2.0.\nMore. This work is now licensed under the GNU General Public License version 3"
     docs = spark.createDataFrame([(1, text, "a", 1, 2), (2, "a driving license", "a", 1, 2), (3, None, "a", 1, 2)], SCHEMA)

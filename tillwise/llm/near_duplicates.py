@@ -65,6 +65,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return stays.union(docs.where(~has_words))
 
 
+def with_clusters(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with a column ``cluster`` that near duplicates share; null for texts without words."""
+    found = (_grouped(docs, shingle_words, percent).where("n_shingles > 0")
+             .select("doc_id", "text_key", "component").distinct().toDF("_doc_id", "_text_key", "cluster"))
+    same_row = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
+    return docs.withColumn("_key", _text_key()).join(found, same_row, "left").drop("_key", "_doc_id", "_text_key")
+
+
 def _text_key() -> Column:
     return F.xxhash64("text")
 

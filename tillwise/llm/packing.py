@@ -18,7 +18,7 @@ GROUP_ROWS = 8192
 _PLACED = "doc_id long, doc_start long, size long, bin_id long, bin_start long"
 
 
-def pack_documents(docs: DataFrame, capacity: int = 8192) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 8192, cluster: str | None = None) -> DataFrame:
     """Return ``doc_id, doc_start, size, bin_id, bin_start`` for every piece of ``docs``.
 
     ``docs`` has ``doc_id, source, text``.  A text takes its UTF-8 bytes plus
@@ -27,20 +27,25 @@ def pack_documents(docs: DataFrame, capacity: int = 8192) -> DataFrame:
     ``bin_start`` say where a piece begins in its document and in its bin.  No
     bin holds two documents of one source, or with texts equal but for case
     and white space; a null source and a text without words conflict with
-    nothing.  A null text takes one byte.  Repeated rows are packed each.
+    nothing.  ``cluster`` names a column whose equal values are kept apart too,
+    such as groups of near duplicates.  A null text takes one byte.  Repeated rows are packed each.
     Documents are packed in groups of about 8,192, dealt by a hash.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
     sizes = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.when(words != "", F.xxhash64(words)).alias("cluster"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.when(words != "", F.xxhash64(words)).alias("words"),
+        (F.col(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.xxhash64("doc_id", "text").alias("deal"))
     groups = docs.count() // GROUP_ROWS + 1
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending"), ("deal", "ascending")])
-        placed = _best_fit(rows["size"].to_pylist(), _bits(rows["source"]), _bits(rows["cluster"]), capacity)
+        equal, near = _bits(rows["words"]), _bits(rows["cluster"])
+        shift = max(equal).bit_length()
+        copies = [a | b << shift for a, b in zip(equal, near)]
+        placed = _best_fit(rows["size"].to_pylist(), _bits(rows["source"]), copies, capacity)
         row, doc_start, size, bins, bin_start = np.array(placed, np.int64).reshape(-1, 5).T
         return pa.table({"doc_id": rows["doc_id"].take(pa.array(row)), "doc_start": doc_start, "size": size,
                          "bin_id": (key[0].as_py() << 32) + bins, "bin_start": bin_start})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.decontamination import benchmark_matches
 from tillwise.llm.language_model import score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
-from tillwise.llm.near_duplicates import near_duplicates
+from tillwise.llm.near_duplicates import near_duplicates, with_clusters
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.sharding import shard_documents
 from tillwise.llm.similar_vectors import similar_vectors
@@ -74,8 +74,8 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 8,192 bytes."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """All documents packed into sequences of 8,192 bytes, apart from their near duplicates."""
+    return pack_documents(with_clusters(read_table(spark, tables_dir, "documents")), cluster="cluster")
 
 
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
