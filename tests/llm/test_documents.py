@@ -205,6 +205,18 @@ def test_license_statements_with_changed_words(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_gnu_notices_are_told_apart(spark):
+    notice = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version.")
+    named = [("GPL-2.0-or-later", "General", "2"), ("GPL-3.0-or-later", "General", "3"),
+             ("LGPL-2.0-or-later", "Library General", "2"), ("LGPL-2.1-or-later", "Lesser General", "2.1"),
+             ("LGPL-3.0-or-later", "Lesser General", "3"), ("AGPL-3.0-or-later", "Affero General", "3")]
+    table = [(i, notice.format(f"{kind} Public License", version), "a", 1, 2) for i, (_, kind, version) in enumerate(named)]
+    got = find_licenses(spark.createDataFrame(table, SCHEMA)).orderBy("doc_id").collect()
+    assert [row.license for row in got] == [name for name, *_ in named]
+
+
 def test_misspelt_insults_are_toxic(spark):
     """The texts and insults are made up for the test."""
     dice = random.Random(3)

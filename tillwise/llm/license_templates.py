@@ -1,5 +1,9 @@
 """Texts by which documents state their licence: identifier and wording."""
 
+_GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+               "published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+               "later version.")
+
 LICENSE_TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -15,9 +19,12 @@ LICENSE_TEMPLATES = [
                    "http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either version 3 "
-                         "of the License, or (at your option) any later version."),
+    ("GPL-2.0-or-later", _GNU_NOTICE.format("General Public License", "2")),
+    ("GPL-3.0-or-later", _GNU_NOTICE.format("General Public License", "3")),
+    ("LGPL-2.0-or-later", _GNU_NOTICE.format("Library General Public License", "2")),
+    ("LGPL-2.1-or-later", _GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("AGPL-3.0-or-later", _GNU_NOTICE.format("Affero General Public License", "3")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met: Redistributions of source code must retain the above copyright "
             "notice, this list of conditions and the following disclaimer."),
