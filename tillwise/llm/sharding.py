@@ -22,7 +22,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     ``size`` is the UTF-8 length of the text plus 1, and shards have nearly
     equal sums of it.  Rows of equal texts share a shard, so a text that holds
-    more than a shard's share makes its shard as large as itself.  ``slot``
+    more than a shard's share makes its shard as large as itself.  The largest
+    shard exceeds the smallest possible by less than one 65,536th of all bytes.  ``slot``
     numbers the rows of a shard from 0.  A null text has size 1 and is grouped
     with empty texts.  Repeated rows each get a slot.  ``grown_shard`` is null:
     another number of shards deals all rows anew.
