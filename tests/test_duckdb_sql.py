@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tillwise.operators import cleaning, cohorts, customers, dashboard, feed, products, revenue, rfm
+from tillwise.operators import cleaning, cohorts, customers, dashboard, feed, margins, products, returns, revenue, rfm
 from tillwise.plans import from_tables
 
 SQL = {
@@ -17,7 +17,7 @@ SQL = {
     "price_outliers": cleaning.PRICE_OUTLIERS_SQL,
     "label_blank_locations": cleaning.LABEL_BLANK_LOCATIONS_SQL,
 }
-for _m in (products, customers, revenue, cohorts, dashboard, feed, rfm):
+for _m in (products, customers, revenue, cohorts, dashboard, feed, rfm, margins, returns):
     SQL.update(_m.DUCKDB_SQL)
 
 STREAMS = {n for n in SQL if n.startswith("stream_")}
@@ -44,7 +44,7 @@ def _rows(rows):
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("shop_customers", "shop_products", "shop_sales_feed"):
+    for t in ("shop_customers", "shop_products", "shop_sales_feed", "shop_returns", "shop_costs"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 

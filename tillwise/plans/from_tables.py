@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, baskets, cleaning, cohorts, dashboard, feed as feedops, models
 from ..operators import customers as cust, products as prod, revenue, rfm
+from ..operators import drivers, margins, recommendations, returns as returns_desk
 from ..session import work_path
-from ..sources.tables import read_customers, read_products, read_sales_feed
+from ..sources.tables import read_costs, read_customers, read_products, read_returns, read_sales_feed
 from ..functions.dates import parse_day_first
 from ..streaming import feed as stream_jobs
 from ..streaming.feed import FeedSource
@@ -198,6 +199,28 @@ def category_revenue_by_month(spark: SparkSession, d: str) -> DataFrame:
     return prod.category_revenue_by_month(read_products(spark, d), _sales(spark, d))
 
 
+def product_margin(spark: SparkSession, d: str) -> DataFrame:
+    return margins.product_margin(read_products(spark, d), _sales(spark, d), read_costs(spark, d))
+
+
+def product_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    return recommendations.product_recommendations(read_products(spark, d), _sales(spark, d))
+
+
+# --- returns ----------------------------------------------------------------
+
+def reconcile_returns(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.reconcile_returns(read_returns(spark, d), read_sales_feed(spark, d), work_path(spark, "returns"))
+
+
+def product_return_rates(spark: SparkSession, d: str) -> DataFrame:
+    return returns_desk.product_return_rates(read_products(spark, d), read_returns(spark, d), read_sales_feed(spark, d))
+
+
+def net_revenue_by_month(spark: SparkSession, d: str) -> DataFrame:
+    return returns_desk.net_revenue_by_month(_sales(spark, d), read_returns(spark, d))
+
+
 # --- customer reports -------------------------------------------------------
 
 def customers_by_location(spark: SparkSession, d: str) -> DataFrame:
@@ -274,6 +297,10 @@ def cohort_revenue(spark: SparkSession, d: str) -> DataFrame:
     return cohorts.cohort_revenue(_sales(spark, d))
 
 
+def revenue_change_drivers(spark: SparkSession, d: str) -> DataFrame:
+    return drivers.revenue_change_drivers(read_products(spark, d), _sales(spark, d))
+
+
 # --- RFM ----------------------------------------------------------------------
 
 def rfm_segments(spark: SparkSession, d: str) -> DataFrame:

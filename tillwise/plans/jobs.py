@@ -17,8 +17,8 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
 from ..operators import cleaning, customers as cust, dashboard, feed as feedops
-from ..operators import products as prod, revenue, rfm, cohorts
-from ..session import shared_dir
+from ..operators import products as prod, revenue, rfm, cohorts, returns as returns_desk
+from ..session import fresh_path, shared_dir
 from ..sources.sinks import read_table, write_and_read, write_table
 from ..sources.tables import SALE_LINE_KEY
 
@@ -68,6 +68,21 @@ def quarantine_invalid_sales(feed: DataFrame, quarantine_path: str, valid_path:
     return write_and_read(checked.filter(F.col("reason").isNotNull()), quarantine_path)
 
 
+def reconcile_returns(returns: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """Match every logged return to its sale; returns one row per return with its status.
+
+    ``out_dir`` gets two tables: ``matched``, which refunds are reported from,
+    and ``set_aside`` with the other returns and the reason for each.
+    """
+    path = fresh_path(returns.sparkSession, "reconciled_returns")
+    returns_desk.reconcile_returns(returns, feed).write.parquet(path)
+    checked = returns.sparkSession.read.parquet(path)
+    matched = F.col("status") == returns_desk.MATCHED
+    write_table(checked.filter(matched), posixpath.join(out_dir, "matched"))
+    write_table(checked.filter(~matched), posixpath.join(out_dir, "set_aside"))
+    return checked
+
+
 def clean_retail_tables(
     spark: SparkSession,
     customers: DataFrame,

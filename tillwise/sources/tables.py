@@ -1,7 +1,8 @@
 """Raw shop tables: schemas and readers.
 
-The three raw tables are a customer register, a product catalogue with a
-stock snapshot, and the sales feed as it lands.  Readers select the declared
+The raw tables are a customer register, a product catalogue with a stock
+snapshot, the sales feed as it lands, the returns desk's log and the history
+of unit costs.  Readers select the declared
 columns by name, so a Parquet scan reads only what the job asks for and
 pushes filters into the files.
 """
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 CUSTOMERS = "shop_customers"
 PRODUCTS = "shop_products"
 SALES_FEED = "shop_sales_feed"
+RETURNS = "shop_returns"
+COSTS = "shop_costs"
 
 CUSTOMER_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -43,13 +46,33 @@ SALES_FEED_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+RETURNS_SCHEMA = T.StructType([
+    T.StructField("return_id", T.LongType()),
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity_returned", T.IntegerType()),
+    T.StructField("return_date", T.StringType()),
+    T.StructField("refund_amount", T.DecimalType(12, 2)),
+    T.StructField("reason", T.StringType()),
+])
+
+COSTS_SCHEMA = T.StructType([
+    T.StructField("cost_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("unit_cost", T.DecimalType(12, 2)),
+])
+
 # The columns that identify one sale line; repeated deliveries agree on all six.
 SALE_LINE_KEY = (
     "transaction_id", "customer_id", "product_id",
     "quantity_purchased", "transaction_date", "price",
 )
 
-SCHEMAS = {CUSTOMERS: CUSTOMER_SCHEMA, PRODUCTS: PRODUCT_SCHEMA, SALES_FEED: SALES_FEED_SCHEMA}
+SCHEMAS = {
+    CUSTOMERS: CUSTOMER_SCHEMA, PRODUCTS: PRODUCT_SCHEMA, SALES_FEED: SALES_FEED_SCHEMA,
+    RETURNS: RETURNS_SCHEMA, COSTS: COSTS_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -76,3 +99,11 @@ def read_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, SALES_FEED)
+
+
+def read_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, RETURNS)
+
+
+def read_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, tables_dir, COSTS)
