@@ -22,6 +22,7 @@ from ..sources.tables import read_costs, read_customers, read_products, read_ret
 from ..functions.dates import parse_day_first
 from ..streaming import feed as stream_jobs
 from ..streaming.feed import FeedSource
+from ..streaming.refresh import refresh_sales
 from . import jobs
 
 
@@ -107,6 +108,10 @@ def clean_retail_tables(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def purge_inactive_customers(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.purge_inactive_customers(read_customers(spark, d), read_sales_feed(spark, d), work_path(spark, "retained"))
+
+
 def retail_report_run(spark: SparkSession, d: str) -> DataFrame:
     clean_dir = work_path(spark, "clean")
     jobs.clean_retail_tables(
@@ -401,3 +406,7 @@ def stream_customer_transaction_counts(spark: SparkSession, d: str) -> DataFrame
 
 def stream_on_time_daily_revenue(spark: SparkSession, d: str) -> DataFrame:
     return stream_jobs.stream_on_time_daily_revenue(spark, _feed_source(d), _stream_dir(spark, d, "on_time"))
+
+
+def daily_sales_refresh(spark: SparkSession, d: str) -> DataFrame:
+    return refresh_sales(spark, _feed_source(d), read_products(spark, d), _stream_dir(spark, d, "daily_refresh"))

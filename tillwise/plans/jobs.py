@@ -8,6 +8,7 @@ rows again.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ..functions.dates import utc_date
 from ..operators import cleaning, customers as cust, dashboard, feed as feedops
 from ..operators import products as prod, revenue, rfm, cohorts, returns as returns_desk
 from ..session import fresh_path, shared_dir
-from ..sources.sinks import read_table, write_and_read, write_table
+from ..sources.sinks import OwnTable, read_table, write_and_read, write_table
 from ..sources.tables import SALE_LINE_KEY
 
 
@@ -83,6 +84,43 @@ def reconcile_returns(returns: DataFrame, feed: DataFrame, out_dir: str) -> Data
     return checked
 
 
+def purge_inactive_customers(customers: DataFrame, feed: DataFrame, out_dir: str,
+                             as_of: str = "2024-12-31", keep_days: int = 730) -> DataFrame:
+    """Keep clean ``customers`` and ``sales`` tables without customers who were inactive for ``keep_days``.
+
+    A customer is active who joined or bought on or after the day ``keep_days``
+    before ``as_of``; missing dates show no activity.  The others lose their
+    row in ``customers``, and their sale lines stay without a customer.  Both
+    tables are first written in full and then replaced; the files that held
+    erased ids are removed.  Returns per table the rows before and after, and
+    the rows removed or changed.
+    """
+    spark = customers.sparkSession
+    tables = [OwnTable(spark, posixpath.join(out_dir, name)) for name in ("customers", "sales")]
+    register = tables[0].write(cleaning.clean_customers(customers))
+    sales = tables[1].write(cleaning.clean_sales(feed))
+    limit = F.lit(dt.date.fromisoformat(as_of) - dt.timedelta(days=keep_days))
+    seen = register.select("customer_id", F.col("join_date").alias("day")).unionByName(
+        sales.select("customer_id", F.col("transaction_date").alias("day")))
+    path = fresh_path(spark, "active_customers")
+    seen.filter(F.col("day") >= limit).select("customer_id").distinct().write.parquet(path)
+    active = spark.read.parquet(path)
+
+    def counts(df: DataFrame) -> tuple[int, int]:
+        return tuple(df.agg(F.count(F.lit(1)), F.count("customer_id")).first())
+
+    before = [counts(register), counts(sales)]
+    known = active.withColumn("active", F.lit(True))
+    unlinked = sales.join(known, "customer_id", "left").withColumn("customer_id", F.when(F.col("active"), F.col("customer_id")))
+    after = [counts(tables[0].write(register.join(active, "customer_id", "left_semi").select(register.columns))),
+             counts(tables[1].write(unlinked.select(sales.columns)))]
+    return spark.createDataFrame(
+        [(name, rows, ids - ids_left, rows_left)
+         for name, (rows, ids), (rows_left, ids_left) in zip(("customers", "sales"), before, after)],
+        "table_name string, rows_before bigint, rows_changed bigint, rows_after bigint",
+    )
+
+
 def clean_retail_tables(
     spark: SparkSession,
     customers: DataFrame,

@@ -8,9 +8,9 @@ A table lives in a folder with two parts:
 ``write_table`` writes a new version folder and only then appends its commit
 row, so a job stopped part-way leaves the previous version current, and a
 rerun simply commits a fresh version with the same rows.  ``read_table``
-reads the newest committed version.  Nothing is deleted or overwritten, so
-this works on any shared file system, object stores included.  Old versions
-stay until an operator removes them.
+reads the newest committed version.  Nothing is overwritten, so this works on
+any shared file system, object stores included.  Old versions stay until an
+operator removes them; only ``OwnTable`` removes versions, and only its own.
 """
 
 from __future__ import annotations
@@ -99,3 +99,23 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """
     location = write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(location)
+
+
+class OwnTable:
+    """A table that one job writes several times, leaving only its last version.
+
+    A version is removed once the next one is committed, so there is always a
+    complete table to read.  Versions that other jobs or earlier runs wrote stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._version: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Replace the table's rows and return the table read back."""
+        earlier, self._version = self._version, write_table(df, self.path)
+        if earlier is not None:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(earlier)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.parquet(self._version)
