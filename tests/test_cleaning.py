@@ -62,6 +62,28 @@ def test_constant_prices_remove_nothing(spark, price, lines):
     assert cleaning.remove_sigma_outliers(df).count() == lines + 1
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_nearly_equal_high_prices_remove_nothing(spark, partitions):
+    df = _prices(spark, ["1000000.00", "1000000.01"] * 250).repartition(partitions)
+    assert cleaning.find_sigma_outliers(df).count() == 0
+    assert cleaning.remove_sigma_outliers(df).count() == 500
+    one_off = df.union(_prices(spark, ["1000000.04"]))
+    assert [r.price for r in cleaning.find_sigma_outliers(one_off).collect()] == [Decimal("1000000.04")]
+
+
+def test_a_price_exactly_on_the_bound_stays(spark):
+    """Of ten prices, a single different one is exactly three deviations away."""
+    for pair in (("10", "11"), ("0.10", "0.20"), ("999999.99", "1000000.00")):
+        assert cleaning.find_sigma_outliers(_prices(spark, [pair[0]] * 9 + [pair[1]]).repartition(4)).count() == 0
+
+
+def test_update_column_rewrites_only_what_exists(spark):
+    df = spark.createDataFrame([(1, "a")], "id int, s string")
+    assert cleaning.update_column(df, "s", F.upper("s")).collect() == [(1, "A")]
+    with pytest.raises(ValueError):
+        cleaning.update_column(df, "t", F.upper("s"))
+
+
 def test_delete_where_keeps_unknown(spark):
     df = spark.createDataFrame([(1, 0), (2, None), (3, 4), (3, 4)], "id int, q int")
     kept = cleaning.delete_where(df, F.col("q") < 1)

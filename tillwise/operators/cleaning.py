@@ -78,22 +78,15 @@ def price_bounds(df: DataFrame, col: str = "price", k: float = 3.0) -> DataFrame
     """One row ``lower, upper`` = mean -/+ k population standard deviations of ``col``.
 
     Every non-NULL value counts, repeats included, to four decimal places.
-    The population deviation divides by the count, not by count - 1.  Sums are
-    exact, so the bounds don't depend on how rows are partitioned, and equal
-    values are their own bounds.
+    The mean is exact and the deviation comes from Spark's merged moments,
+    which keep their digits for nearly equal high values.  Bounds are decimals
+    rounded to six places, so the order in which rows are added up doesn't
+    show, and a value exactly on a bound is seen as such.
     """
     x = F.col(col).cast("decimal(14,4)")
-    sums = df.agg(F.count(x).alias("_n"), F.sum(x).cast("double").alias("_sum"),
-                  F.sum(x * x).cast("double").alias("_squares"),
-                  F.min(x).cast("double").alias("_min"), F.max(x).cast("double").alias("_max"))
-    mean = F.col("_sum") / F.nullif("_n", F.lit(0))
-    variance = F.greatest(F.col("_squares") / F.nullif("_n", F.lit(0)) - mean * mean, F.lit(0.0))
-    reach = F.lit(float(k)) * F.sqrt(variance)
-    equal = F.col("_min") == F.col("_max")
-    return sums.select(
-        F.when(equal, F.col("_min")).otherwise(mean - reach).alias("lower"),
-        F.when(equal, F.col("_max")).otherwise(mean + reach).alias("upper"),
-    )
+    moments = df.agg(F.avg(x).cast("decimal(20,6)").alias("_mean"),
+                     (F.stddev_pop(x.cast("double")) * float(k)).cast("decimal(20,6)").alias("_reach"))
+    return moments.select((F.col("_mean") - F.col("_reach")).alias("lower"), (F.col("_mean") + F.col("_reach")).alias("upper"))
 
 
 def sigma_outlier_flag(df: DataFrame, col: str = "price", k: float = 3.0) -> Column:
@@ -103,7 +96,7 @@ def sigma_outlier_flag(df: DataFrame, col: str = "price", k: float = 3.0) -> Col
     rows are filtered.  NULL where ``col`` is NULL.
     """
     bounds = price_bounds(df, col, k)
-    x = F.col(col).cast("double")
+    x = F.col(col).cast("decimal(14,4)")
     return (x < bounds.select("lower").scalar()) | (x > bounds.select("upper").scalar())
 
 
@@ -155,7 +148,7 @@ def clean_sales(feed: DataFrame, k: float = 3.0) -> DataFrame:
 
 def label_blank_locations(customers: DataFrame, label: str = NOT_AVAILABLE) -> DataFrame:
     """Relabel exactly the empty location ``''``; NULL and other text stay."""
-    return customers.withColumn("location", label_blank("location", label))
+    return update_column(customers, "location", label_blank("location", label))
 
 
 def add_column(df: DataFrame, name: str, dtype: str = "date") -> DataFrame:
@@ -171,7 +164,9 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
 
 
 def update_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Rewrite a column on every row."""
+    """Rewrite an existing column on every row; a name that does not exist is an error."""
+    if name not in df.columns:
+        raise ValueError(f"no column {name!r} to update")
     return df.withColumn(name, expr)
 
 
