@@ -19,28 +19,24 @@ def paths():
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def groups_of(aligner, text):
+    """Cut both encodings of a whole text wherever the same bytes lie before the cut."""
+    a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
+    b = aligner.b.encode(text) if text else []
+    a_ends, b_ends = ([len(b"".join(table[i] for i in ids[:to])) for to in range(len(ids) + 1)]
+                      for table, ids in ((aligner.a_bytes, a), (aligner.b_bytes, b)))
+    spelled = [b"".join(table[i] for i in ids) for table, ids in ((aligner.a_bytes, a), (aligner.b_bytes, b))]
+    if not text or spelled != [(" " + text).encode()] * 2:
+        return []
+    common = [end for end in a_ends if end in b_ends]
+    return [(a[a_ends.index(low):a_ends.index(high)], b[b_ends.index(low):b_ends.index(high)])
+            for low, high in zip(common, common[1:])]
+
+
 @pytest.fixture(scope="module")
 def expected(paths):
-    """Groups of each whole text: both encodings cut wherever the same bytes lie behind the cut."""
     aligner = TokenAligner(*paths)
-    found = []
-    for text in TEXTS:
-        a = aligner.a.encode(" " + text, add_special_tokens=False).ids if text else []
-        b = aligner.b.encode(text) if text else []
-        spelled = [b"".join(table[i] for i in ids) for table, ids in ((aligner.a_bytes, a), (aligner.b_bytes, b))]
-        groups = []
-        if text and spelled == [(" " + text).encode()] * 2:
-            i = j = 0
-            for to in range(1, len(a) + 1):
-                done = sum(len(aligner.a_bytes[k]) for k in a[:to])
-                at = j
-                while sum(len(aligner.b_bytes[k]) for k in b[:at]) < done:
-                    at += 1
-                if sum(len(aligner.b_bytes[k]) for k in b[:at]) == done:
-                    groups.append((a[i:to], b[j:at]))
-                    i, j = to, at
-        found.append(groups)
-    return found
+    return [groups_of(aligner, text) for text in TEXTS]
 
 
 def written(groups):
@@ -57,8 +53,7 @@ def test_groups_equal_those_of_whole_texts(spark, paths, expected):
 def test_counts_equal_brute_force(spark, paths, expected):
     rows = [(i, text, 1, "x", 2) for i, text in enumerate(TEXTS)] + [(0, TEXTS[0], 1, "x", 2), (None, "The fox", 1, None, None)]
     links = [[(x, y) for a, b in groups for x in a for y in b] for groups in expected]
-    aligner = TokenAligner(*paths)
-    fox = aligner.align(aligner.a.encode(" The fox").ids, aligner.b.encode("The fox"))
+    fox = groups_of(TokenAligner(*paths), "The fox")
     expected, links = [*expected, expected[0], fox], [*links, links[0], [(x, y) for a, b in fox for x in a for y in b]]
     counts = collections.Counter(pair for one in links for pair in set(one))
     highest = {}

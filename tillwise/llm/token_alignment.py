@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from itertools import accumulate, count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -40,13 +40,14 @@ _RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long,
 class AlignedBlock(NamedTuple):
     """Distinct spans of some texts with their alignment, and the spans of each text.
 
+    ``sizes`` has each span's numbers of tokens of A and B, groups and links.
     Text ``i`` has the spans ``place[first[i]:first[i + 1]]``; ``valid`` marks
     the texts that both encodings spell in full.
     """
 
     groups: list[str]
     sizes: np.ndarray
-    links: list[list[int]]
+    links: np.ndarray
     place: np.ndarray
     first: np.ndarray
     valid: np.ndarray
@@ -69,19 +70,17 @@ class TokenAligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                         for i, piece in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(one) for one in table], np.int64) for table in (self.a_bytes, self.b_bytes))
         #: Whether tokens of B have spaces only at their start, so that each word begins a token.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
 
-    def align(self, a_ids: list[int], b_ids: list[int]) -> list[tuple[list[int], list[int]]]:
-        """Cut both id lists at the bytes where tokens of both end."""
-        a_ends = dict(zip(accumulate(len(self.a_bytes[i]) for i in a_ids), count(1)))
-        b_ends = dict(zip(accumulate(len(self.b_bytes[i]) for i in b_ids), count(1)))
-        groups, a_at, b_at = [], 0, 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            a_to, b_to = a_ends[end], b_ends[end]
-            groups.append((a_ids[a_at:a_to], b_ids[b_at:b_to]))
-            a_at, b_at = a_to, b_to
-        return groups
+    def align(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes where tokens of both end, and how many ids of A and of B lie before each."""
+        a_ends, b_ends = (dict(zip(np.cumsum(sizes[ids]).tolist(), count(1)))
+                          for sizes, ids in ((self.a_sizes, a_ids), (self.b_sizes, b_ids)))
+        ends = sorted(a_ends.keys() & b_ends.keys())
+        a_cuts, b_cuts = (np.fromiter(map(table.__getitem__, ends), np.int64, len(ends)) for table in (a_ends, b_ends))
+        return np.array(ends, np.int64), a_cuts, b_cuts
 
     def block(self, texts: pa.Array) -> AlignedBlock:
         """Align all texts of a column, each distinct span once."""
@@ -93,23 +92,51 @@ class TokenAligner:
         _, at, place = np.unique(hash_spans(data, starts, ends, exact=True), return_index=True, return_inverse=True)
         raw = data.tobytes()
         spans = [raw[start:end] for start, end in zip(starts[at].tolist(), ends[at].tolist())]
-        groups, sizes, links, spelled = [], [], [], []
-        for low in range(0, len(spans), SPANS_AT_ONCE):
-            part = spans[low:low + SPANS_AT_ONCE]
-            written = [span.decode() for span in part]
-            a_encoded = self.a.encode_batch_fast(written, add_special_tokens=False)
-            b_encoded = self.b.encode([text[1:] for text in written], num_threads=1)
-            for span, a_one, b_ids in zip(part, a_encoded, b_encoded):
-                a_ids = a_one.ids
-                spelled.append(b"".join([self.a_bytes[i] for i in a_ids]) == span
-                               and b"".join([self.b_bytes[i] for i in b_ids]) == span)
-                aligned = self.align(a_ids, b_ids) if spelled[-1] else []
-                groups.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in aligned]))
-                links.append([i << 32 | j for a, b in aligned for i in a for j in b])
-                sizes.append((len(a_ids), len(b_ids), len(aligned)))
-        wrong = np.concatenate([[0], np.cumsum(~np.array(spelled, bool)[place])])
-        return AlignedBlock(groups, np.array(sizes, np.int64).reshape(-1, 3), links, place, first,
-                            filled & (np.diff(wrong[first]) == 0))
+        parts = [self._align_spans(spans[low:low + SPANS_AT_ONCE]) for low in range(0, max(len(spans), 1), SPANS_AT_ONCE)]
+        groups, sizes, links, spelled = zip(*parts)
+        wrong = np.concatenate([[0], np.cumsum(~np.concatenate(spelled)[place])])
+        return AlignedBlock([text for part in groups for text in part], np.concatenate(sizes), np.concatenate(links),
+                            place, first, filled & (np.diff(wrong[first]) == 0))
+
+    def _align_spans(self, spans: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Groups, sizes and links of each span, and whether both encodings spell it.
+
+        All spans are aligned at once, one behind the other, since both
+        encodings have a token's end where a span ends.
+        """
+        written = [span.decode() for span in spans]
+        encoded = [[one.ids for one in self.a.encode_batch_fast(written, add_special_tokens=False)],
+                   self.b.encode([text[1:] for text in written], num_threads=1)]
+        spelled = np.ones(len(spans), dtype=bool)
+        for table, lists in zip((self.a_bytes, self.b_bytes), encoded):
+            spelled &= [b"".join(map(table.__getitem__, ids)) == span for ids, span in zip(lists, spans)]
+        for number in np.flatnonzero(~spelled).tolist():
+            encoded[0][number] = encoded[1][number] = []
+        (n_a, a_ids), (n_b, b_ids) = (
+            (np.fromiter(map(len, lists), np.int64, len(lists)), np.fromiter(chain.from_iterable(lists), np.int64)) for lists in encoded)
+        ends, a_cuts, b_cuts = self.align(a_ids, b_ids)
+        a_first, b_first = (np.concatenate([[0], cuts])[:-1] for cuts in (a_cuts, b_cuts))
+        a_size, b_size = a_cuts - a_first, b_cuts - b_first
+
+        n_links = a_size * b_size
+        group = np.repeat(np.arange(len(ends)), n_links)
+        number = np.arange(len(group)) - (np.cumsum(n_links) - n_links)[group]
+        links = a_ids[a_first[group] + number // b_size[group]] << 32 | b_ids[b_first[group] + number % b_size[group]]
+
+        texts = np.empty(len(ends), object)
+        alone = n_links == 1
+        pairs, which = np.unique(links[alone[group]], return_inverse=True)
+        texts[alone] = np.array([f"{pair >> 32}|{pair & 0xFFFFFFFF}" for pair in pairs.tolist()], object)[which]
+        for i in np.flatnonzero(~alone).tolist():
+            texts[i] = "|".join(",".join(map(str, ids[low:high].tolist())) for ids, low, high in (
+                (a_ids, a_first[i], a_cuts[i]), (b_ids, b_first[i], b_cuts[i])))
+        lengths = np.fromiter(map(len, spans), np.int64, len(spans)) * spelled
+        owner = np.searchsorted(np.cumsum(lengths), ends)
+        n_groups = np.bincount(owner, minlength=len(spans))
+        until, texts = np.cumsum(n_groups), texts.tolist()
+        groups = [";".join(texts[low:high]) for low, high in zip((until - n_groups).tolist(), until.tolist())]
+        links_of = np.bincount(owner, n_links, minlength=len(spans)).astype(np.int64)
+        return groups, np.stack([n_a, n_b, n_groups, links_of], axis=1), links, spelled
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Single spaces that begin a token in both encodings: those between two visible characters.
@@ -198,11 +225,10 @@ def _written(aligned: AlignedBlock) -> list[str]:
 def _block_rows(block: int, doc_ids: pa.Array, aligned: AlignedBlock):
     """One row per text, whose links are places in the block's list of pairs; then a row with that list."""
     place, first = aligned.place, aligned.first
-    totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(aligned.sizes[place], axis=0)])
+    totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(aligned.sizes[place, :3], axis=0)])
     n_a, n_b, n_groups = (np.diff(totals[first], axis=0) * aligned.valid[:, None]).T
-    sizes = np.array([len(one) for one in aligned.links], np.int64)
-    pool = np.fromiter((pair for one in aligned.links for pair in one), np.int64, int(sizes.sum()))
-    pairs, pool = np.unique(pool, return_inverse=True)
+    sizes = aligned.sizes[:, 3]
+    pairs, pool = np.unique(aligned.links, return_inverse=True)
     lengths = np.where(np.repeat(aligned.valid, np.diff(first)), sizes[place], 0)
     running = np.concatenate([[0], np.cumsum(lengths)])
     begins = np.cumsum(sizes) - sizes
