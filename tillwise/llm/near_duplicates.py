@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
@@ -94,7 +94,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     signatures = classes.select("id", "n", "signature")
     pairs = _with_signatures(pivots, signatures).where(_may_reach(percent)).select("a", "b")
     links = _confirmed(sets, pairs, percent)
-    rest = _pairs_across_components(members, connected_components(links), signatures, percent)
+    rest = _pairs_across_components(members, connected_components(links), sets, signatures, percent)
     links = links.union(_confirmed(sets, rest, percent))
     placed = (classes.select("id", "first_doc").join(connected_components(links), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
@@ -175,25 +175,38 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     return banded.select("id", "band").join(pivots.drop("n"), "band")
 
 
-def _pairs_across_components(members: DataFrame, components: DataFrame, signatures: DataFrame,
+def _pairs_across_components(members: DataFrame, components: DataFrame, sets: DataFrame, signatures: DataFrame,
                              percent: int) -> DataFrame:
     """Candidate pairs that the comparison with each bucket's pivot left open.
 
     Members that reached their pivot's component need no more comparison with
-    each other, since another link would join nothing new.  Only members
-    outside it are compared with the rest of their bucket.
+    each other, since another link would join nothing new.  The others are
+    not compared with their whole bucket either, which may hold thousands of
+    copies, but only where they share one of their rarest shingles.  Two
+    similar sets always do: what they share is so much that it can't all lie
+    behind the rarest shingles of either.
     """
     components = components.withColumnRenamed("component", "c")
     placed = (members.join(components, "id", "left").withColumn("c", F.coalesce("c", "id"))
               .join(components.select(F.col("id").alias("pivot"), F.col("c").alias("pivot_c")), "pivot", "left")
-              .withColumn("pivot_c", F.coalesce("pivot_c", "pivot")))
-    outside = placed.where("c <> pivot_c").join(signatures, "id")
-    mixed = outside.select("band").distinct()
-    rest = placed.where("id <> pivot").join(mixed, "band", "left_semi").join(signatures, "id")
-    pairs = outside.alias("x").join(rest.alias("y"), "band").where(
-        "x.c <> y.c and (y.c = y.pivot_c or x.id < y.id)")
-    return (pairs.where(_may_reach(percent, "x.", "y."))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+              .withColumn("outside", F.col("c") != F.coalesce("pivot_c", "pivot")))
+    mixed = placed.where("outside").select("band").distinct()
+    open_members = placed.join(mixed, "band", "left_semi").join(signatures.select("id", "n"), "id")
+    smallest = open_members.groupBy("band").agg(F.min("n").alias("smallest"))
+    open_classes = _stored(open_members.join(smallest, "band").groupBy("id", "c", "n").agg(
+        F.max("outside").alias("outside"), F.min("smallest").alias("smallest")))
+
+    shingles = open_classes.join(sets, "id").select("id", "c", "n", "outside", "smallest", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"))
+    # similar sets share at least so many shingles, whichever partner of its buckets a set has
+    partner = F.greatest(F.col("smallest"), F.col("n") * percent / 100)
+    shared = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6)
+    rarest = Window.partitionBy("id").orderBy("count", "shingle")
+    rare = _stored(shingles.join(counts, "shingle").withColumn("place", F.row_number().over(rarest))
+                   .where(F.col("place") <= F.col("n") - shared + 1).select("id", "c", "outside", "shingle"))
+    pairs = rare.where("outside").alias("x").join(rare.alias("y"), "shingle").where("x.c <> y.c").select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return _with_signatures(pairs, signatures).where(_may_reach(percent)).select("a", "b")
 
 
 def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -202,13 +215,14 @@ def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b")
 
 
-def _may_reach(percent: int, a: str = "a_", b: str = "b_") -> Column:
+def _may_reach(percent: int) -> Column:
     """Whether sizes and packed signatures leave room for the similarity.
 
     Different minima agree in their low bits by chance, with probability
     ``2**-BITS``; the estimate is corrected for that.  Bins that neither
     document fills say nothing and aren't counted.
     """
+    a, b = "a_", "b_"
     longs = BINS // 64
     filled, differing = F.lit(0), F.lit(0)
     for i in range(longs):
