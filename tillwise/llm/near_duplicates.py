@@ -197,16 +197,21 @@ def _pairs_across_components(members: DataFrame, components: DataFrame, sets: Da
         F.max("outside").alias("outside"), F.min("smallest").alias("smallest")))
 
     shingles = open_classes.join(sets, "id").select("id", "c", "n", "outside", "smallest", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"))
+    # shingles with the same owners, such as those around one changed word, are compared as one
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("owners"))
     # similar sets share at least so many shingles, whichever partner of its buckets a set has
     partner = F.greatest(F.col("smallest"), F.col("n") * percent / 100)
     shared = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-6)
-    rarest = Window.partitionBy("id").orderBy("count", "shingle")
-    rare = _stored(shingles.join(counts, "shingle").withColumn("place", F.row_number().over(rarest))
-                   .where(F.col("place") <= F.col("n") - shared + 1).select("id", "c", "outside", "shingle"))
-    pairs = rare.where("outside").alias("x").join(rare.alias("y"), "shingle").where("x.c <> y.c").select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    return _with_signatures(pairs, signatures).where(_may_reach(percent)).select("a", "b")
+    rarest = Window.partitionBy("id").orderBy("count", "owners", "shingle")
+    # a set with too many shingles of its own is similar to no other
+    found_twice = F.count_if(F.col("count") > 1).over(Window.partitionBy("id"))
+    rare = _stored(shingles.join(counts, "shingle").select("*", F.row_number().over(rarest).alias("place"), found_twice.alias("twice"))
+                   .where((F.col("twice") >= shared) & (F.col("place") <= F.col("n") - shared + 1))
+                   .select("id", "c", "outside", "owners").distinct().join(signatures, "id"))
+    x, y = (rare.select("owners", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "c", "outside", "n", "signature")))
+            for side in "ab")
+    pairs = x.where("a_outside").join(y, "owners").where((F.col("a_c") != F.col("b_c")) & _may_reach(percent))
+    return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 
 def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
