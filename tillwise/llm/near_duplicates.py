@@ -210,7 +210,8 @@ def _pairs_across_components(members: DataFrame, components: DataFrame, sets: Da
                    .select("id", "c", "outside", "owners").distinct().join(signatures, "id"))
     x, y = (rare.select("owners", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "c", "outside", "n", "signature")))
             for side in "ab")
-    pairs = x.where("a_outside").join(y, "owners").where((F.col("a_c") != F.col("b_c")) & _may_reach(percent))
+    once = ~F.col("b_outside") | (F.col("a_id") < F.col("b_id"))
+    pairs = x.where("a_outside").join(y, "owners").where((F.col("a_c") != F.col("b_c")) & once & _may_reach(percent))
     return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 
