@@ -29,6 +29,8 @@ from tillwise.session import fresh_path
 SPACE = "▁"
 #: Distinct spans that the tokenizers get at once, which bounds their memory.
 SPANS_AT_ONCE = 20_000
+#: Text aligned at once; the larger the block, the fewer spans are distinct.
+BLOCK_BYTES = 8 << 20
 
 _GROUPS_SCHEMA = "doc_id long, groups string"
 _LINKS_SCHEMA = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
@@ -168,7 +170,7 @@ def token_groups(docs: DataFrame, byte_bpe_path: str, piece_path: str) -> DataFr
     """
     def align(batches):
         aligner = token_aligner(byte_bpe_path, piece_path)
-        for rows in text_blocks(batches, "text"):
+        for rows in text_blocks(batches, "text", BLOCK_BYTES):
             aligned = aligner.block(rows.column("text"))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(_written(aligned), pa.string())],
                                              ["doc_id", "groups"])
@@ -186,7 +188,7 @@ def link_statistics(docs: DataFrame, byte_bpe_path: str, piece_path: str) -> Dat
     links added up; and ``groups_sha256``, the checksum of ``token_groups``.
     Rows without groups have zeros and an empty checksum.
 
-    Documents go through the tokenizers once, in blocks of 4 MB of text.  Only
+    Documents go through the tokenizers once, in blocks of 8 MB of text.  Only
     the distinct pairs of each block are shuffled, to be counted and sent back.
     """
     spark = docs.sparkSession
@@ -195,7 +197,7 @@ def link_statistics(docs: DataFrame, byte_bpe_path: str, piece_path: str) -> Dat
     def align(batches):
         aligner = token_aligner(byte_bpe_path, piece_path)
         numbers = count(TaskContext.get().partitionId() << 32)
-        for rows in text_blocks(batches, "text"):
+        for rows in text_blocks(batches, "text", BLOCK_BYTES):
             yield from _block_rows(next(numbers), rows.column("doc_id"), aligner.block(rows.column("text")))
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, _LINKS_SCHEMA)
