@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tillwise.operators import cleaning, cohorts, customers, dashboard, feed, margins, products, returns, revenue, rfm
+from tillwise.operators import cleaning, cohorts, customers, dashboard, feed, margins, marts, products, purchasing, returns, revenue, rfm
 from tillwise.plans import from_tables
 from tillwise.streaming import refresh
 
@@ -18,7 +18,7 @@ SQL = {
     "price_outliers": cleaning.PRICE_OUTLIERS_SQL,
     "label_blank_locations": cleaning.LABEL_BLANK_LOCATIONS_SQL,
 }
-for _m in (products, customers, revenue, cohorts, dashboard, feed, rfm, margins, returns, refresh):
+for _m in (products, customers, revenue, cohorts, dashboard, feed, rfm, margins, marts, purchasing, returns, refresh):
     SQL.update(_m.DUCKDB_SQL)
 
 STREAMS = {n for n in SQL if n.startswith("stream_")}

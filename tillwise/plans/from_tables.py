@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, baskets, cleaning, cohorts, dashboard, feed as feedops, models
 from ..operators import customers as cust, products as prod, revenue, rfm
-from ..operators import drivers, margins, recommendations, returns as returns_desk
+from ..operators import campaigns, drivers, margins, marts, purchasing, recommendations, returns as returns_desk
 from ..session import work_path
+from ..sources.sinks import write_and_read
 from ..sources.tables import read_costs, read_customers, read_products, read_returns, read_sales_feed
 from ..functions.dates import parse_day_first
 from ..streaming import feed as stream_jobs
@@ -212,6 +213,24 @@ def product_recommendations(spark: SparkSession, d: str) -> DataFrame:
     return recommendations.product_recommendations(read_products(spark, d), _sales(spark, d))
 
 
+def reorder_plan(spark: SparkSession, d: str) -> DataFrame:
+    return purchasing.reorder_plan(read_products(spark, d), read_sales_feed(spark, d), read_costs(spark, d))
+
+
+# --- tables for analysts ------------------------------------------------------
+
+def sales_mart(spark: SparkSession, d: str) -> DataFrame:
+    mart = marts.sales_mart(
+        read_sales_feed(spark, d), read_products(spark, d), _customers(spark, d), read_costs(spark, d), read_returns(spark, d)
+    )
+    return write_and_read(mart, work_path(spark, "sales_mart"))
+
+
+def sales_cube(spark: SparkSession, d: str) -> DataFrame:
+    customers, products, sales = _clean(spark, d)
+    return write_and_read(marts.sales_cube(sales, customers, products), work_path(spark, "sales_cube"))
+
+
 # --- returns ----------------------------------------------------------------
 
 def reconcile_returns(spark: SparkSession, d: str) -> DataFrame:
@@ -324,6 +343,11 @@ def rfm_segment_migration(spark: SparkSession, d: str) -> DataFrame:
     return rfm.rfm_segment_migration(_sales(spark, d))
 
 
+def winback_campaign(spark: SparkSession, d: str) -> DataFrame:
+    customers, products, sales = _clean(spark, d)
+    return campaigns.winback_campaign(sales, customers, products)
+
+
 # --- headline figures -------------------------------------------------------
 
 def repeat_purchase_rate(spark: SparkSession, d: str) -> DataFrame:
