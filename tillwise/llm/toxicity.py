@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.words import NOT_ALPHANUMERIC, mix, split_words, text_blocks, utf8_buffer
+from tillwise.session import shared_dir
 
 BUCKET_BITS, LENGTHS, DIMENSIONS = 19, (3, 4, 5), 8
 #: Runs get a vector if toxic texts hold them so many times as often, by so many standard errors.
@@ -37,21 +38,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 200
     """Fit a model on the documents whose ``labels.toxic`` is 1 or 0.
 
     At most ``rows_per_label`` documents of each label are used, chosen by a
-    hash of their ids; that bounds what the driver holds.  Rows without label
-    or id are ignored.  Without labelled documents every text scores 0.5.
+    hash of their ids.  The driver gets only the runs of letters that tell
+    toxic texts apart, however long the texts are.  Rows without label or id
+    are ignored.  Without labelled documents every text scores 0.5.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
               for label in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.select("toxic", "text").mapInArrow(_count_runs, "toxic int, runs array<int>, parts array<float>")
-    rows = rows.toArrow()
+    shared_dir(docs.sparkSession)
+    texts = sample.select("toxic", "text").mapInArrow(_count_runs, "toxic int, runs array<int>, parts array<float>").checkpoint()
+    telling = _telling_runs(texts)
+    rows = texts.mapInArrow(_keep_runs(telling), texts.schema).toArrow()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     runs, parts = rows["runs"].combine_chunks(), rows["parts"].combine_chunks()
     sizes = runs.value_lengths().to_numpy()
-    return _fit(toxic, runs.flatten().to_numpy(), parts.flatten().to_numpy(), sizes, steps)
+    vectors, bias = _fit(toxic, runs.flatten().to_numpy(), parts.flatten().to_numpy(), sizes, len(telling), steps)
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    weights[telling] = vectors
+    return ToxicityModel(weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,23 +136,47 @@ def _count_runs(batches):
             ["toxic", "runs", "parts"])
 
 
-def _fit(toxic: np.ndarray, runs: np.ndarray, parts: np.ndarray, sizes: np.ndarray, steps: int) -> ToxicityModel:
+def _telling_runs(texts: DataFrame) -> np.ndarray:
+    """Runs that toxic texts hold clearly more often, in ascending order.
+
+    Others would tell single texts, topics or languages apart.  Spark counts
+    the texts of each run, so only a count per bucket reaches the driver.
+    """
+    totals = dict(texts.groupBy("toxic").count().collect())
+    held = texts.select("toxic", F.explode("runs").alias("run")).groupBy("run").agg(
+        *(F.count_if(F.col("toxic") == label).alias(f"texts_{label}") for label in (0, 1))).toArrow()
+    texts_of = [totals.get(label, 0) + 1 for label in (0, 1)]
+    shares = [(held[f"texts_{label}"].to_numpy() + 0.5) / texts_of[label] for label in (0, 1)]
+    error = np.sqrt(sum(share * np.maximum(1 - share, 0) / count for share, count in zip(shares, texts_of)))
+    telling = (shares[1] > MIN_RATIO * shares[0]) & (shares[1] - shares[0] > MIN_ERRORS * error)
+    return np.sort(held["run"].to_numpy()[telling])
+
+
+def _keep_runs(telling: np.ndarray):
+    """Reduce each text to its telling runs, numbered by their place in ``telling``."""
+    def keep(batches):
+        number = np.full(1 << BUCKET_BITS, -1, np.int32)
+        number[telling] = np.arange(len(telling))
+        for batch in batches:
+            runs, parts = batch.column("runs"), batch.column("parts")
+            numbers = number[runs.flatten().to_numpy()]
+            kept = numbers >= 0
+            ends = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy())])
+            offsets = np.concatenate([[0], np.cumsum(kept)])[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.ListArray.from_arrays(offsets, numbers[kept]),
+                 pa.ListArray.from_arrays(offsets, parts.flatten().to_numpy()[kept])], ["toxic", "runs", "parts"])
+
+    return keep
+
+
+def _fit(toxic: np.ndarray, runs: np.ndarray, parts: np.ndarray, sizes: np.ndarray, n_runs: int, steps: int) -> tuple[np.ndarray, float]:
     """Train vectors and softmax layer together with Adam, on batches of 512 texts; both labels weigh the same.
 
-    Only runs that toxic texts hold clearly more often get a vector.  Others
-    would tell single texts, topics or languages apart, and weigh nothing.
+    Returns what each run adds to a text's log odds, and the odds of an empty text.
     """
     random = np.random.default_rng(5)
-    owners = np.repeat(np.arange(len(toxic)), sizes)
-    shares = [np.bincount(runs, (toxic == label)[owners], 1 << BUCKET_BITS) + 0.5 for label in (0, 1)]
-    shares = [held / (np.sum(toxic == label) + 1) for label, held in enumerate(shares)]
-    error = np.sqrt(sum(share * np.maximum(1 - share, 0) / (np.sum(toxic == label) + 1) for label, share in enumerate(shares)))
-    telling = (shares[1] > MIN_RATIO * shares[0]) & (shares[1] - shares[0] > MIN_ERRORS * error)
-    common = np.flatnonzero(telling)
-    inside = telling[runs]
-    sizes = np.bincount(owners[inside], minlength=len(toxic))
-    runs, parts = np.searchsorted(common, runs[inside]), parts[inside]
-    vectors = random.normal(0, 0.1, (len(common), DIMENSIONS))
+    vectors = random.normal(0, 0.1, (n_runs, DIMENSIONS))
     layer, bias = random.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
     ends = np.cumsum(sizes)
@@ -166,6 +197,4 @@ def _fit(toxic: np.ndarray, runs: np.ndarray, parts: np.ndarray, sizes: np.ndarr
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
             value -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    weights[common] = vectors @ (layer[:, 1] - layer[:, 0])
-    return ToxicityModel(weights, float(bias[1] - bias[0]))
+    return vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0])
