@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.spans import cut_spans, remembered
+from tillwise.llm.spans import KnownSpans, cut_spans
 from tillwise.llm.words import text_blocks, utf8_buffer
 
 SPACE = "▁"
@@ -40,7 +40,7 @@ class PrefixCounter:
             node[""] = number
         #: For each token the tokens that were tried behind it, and whether they stay apart.
         self.neighbours: list[dict[int, bool]] = [{} for _ in self.pieces]
-        self.totals: dict[int, int] = {}
+        self.totals = KnownSpans(lambda spans: [self.word_counts(_written(*span))[-1:] for span in spans])
         self.cuts = self._cuts()
 
     def _cuts(self) -> np.ndarray:
@@ -157,6 +157,11 @@ def store_prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
         store, "doc_id long, prefix_tokens array<int>")
 
 
+def _written(span: str, opens_text: bool) -> str:
+    """A span as the model writes it."""
+    return SPACE * opens_text + span.replace(" ", SPACE)
+
+
 def _count_block(counter: PrefixCounter, data: np.ndarray, offsets: np.ndarray,
                  limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of each text, and bytes of its longest prefix within the limit.
@@ -169,12 +174,9 @@ def _count_block(counter: PrefixCounter, data: np.ndarray, offsets: np.ndarray,
     opens = np.zeros(len(starts), dtype=bool)
     opens[first[:-1][np.diff(offsets) > 0]] = True  # the model puts a space before the text
 
-    def written(span: str, opens_text: bool) -> str:
-        return SPACE * opens_text + span.replace(" ", SPACE)
-
-    values, place = remembered(counter.totals, data, starts, ends, opens,
-                               lambda spans: [counter.word_counts(written(*span))[-1] for span in spans])
-    running = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[place])])
+    place = counter.totals.find(data, starts, ends, opens)
+    counts = counter.totals.pool[counter.totals.begins[place]]
+    running = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
     totals = running[first[1:]] - running[first[:-1]]
     fitting = np.diff(offsets)
     for text in np.flatnonzero(totals > limit):
@@ -182,7 +184,7 @@ def _count_block(counter: PrefixCounter, data: np.ndarray, offsets: np.ndarray,
         span = int(np.searchsorted(running, before + limit, "right")) - 1
         opened = bool(opens[span])
         word = data[starts[span]:ends[span]].tobytes().decode()
-        counts = counter.word_counts(written(word, opened))[opened:]
+        counts = counter.word_counts(_written(word, opened))[opened:]
         counts[0] = 0
         length = max(i for i, n in enumerate(counts) if running[span] - before + n <= limit)
         fitting[text] = starts[span] - offsets[text] + len(word[:length].encode())

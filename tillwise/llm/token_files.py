@@ -8,6 +8,7 @@ single documents skip stripes and rows by their metadata.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.llm.spans import cut_spans, remembered
+from tillwise.llm.spans import KnownSpans, cut_spans
 from tillwise.llm.words import text_blocks, utf8_buffer
 
 _FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
@@ -29,8 +30,10 @@ class SpanEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each repeated piece once."""
 
     def __init__(self, tokenizer_path: str):
+        # each core has a worker of its own, so threads would only add memory
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[int, bytes] = {}
+        self.known = KnownSpans(self._ids)
         self.cuts = self._cuts()
 
     @staticmethod
@@ -50,21 +53,18 @@ class SpanEncoder:
         cuts = np.zeros(len(data), dtype=bool)
         cuts[1:] = self.cuts[data[:-1], data[1:]]
         # letters such as é take two bytes, of which the first is 0xC3
-        cuts[2:] |= (data[:-2] == 0xC3) & ~np.isin(data[1:-1], (0x97, 0xB7)) & np.isin(data[2:], list(_ENDS_WORD))
+        cuts[2:] |= (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7) & self.cuts[ord("a")][data[2:]]
         cuts[:-1] |= (data[:-1] == 0x20) & _opens_word()[data[1:]]
         starts, ends, first = cut_spans(data, offsets, cuts)
-        values, place = remembered(self.known, data, starts, ends, np.zeros(len(starts), bool), self._ids)
-        sizes = np.array([len(value) // 4 for value in values], np.int64)
-        pool = np.frombuffer(b"".join(values), np.int32)
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[place]
-        running = np.concatenate([[0], np.cumsum(lengths)])
-        ids = pool[np.repeat(begins[place] - running[:-1], lengths) + np.arange(running[-1])]
+        place = self.known.find(data, starts, ends, np.zeros(len(starts), bool))
+        sizes = self.known.sizes[place]
+        running = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ids = self.known.pool[np.repeat(self.known.begins[place] - running[:-1], sizes) + np.arange(running[-1])]
         return ids, np.diff(running[first])
 
-    def _ids(self, spans: list[tuple[str, bool]]) -> list[bytes]:
+    def _ids(self, spans: list[tuple[str, bool]]) -> list[list[int]]:
         encoded = self.tokenizer.encode_batch_fast([text for text, _ in spans], add_special_tokens=False)
-        return [np.array(one.ids, np.int32).tobytes() for one in encoded]
+        return [one.ids for one in encoded]
 
 
 @functools.lru_cache(maxsize=1)
