@@ -104,3 +104,17 @@ def test_forecast_one_row_per_category(tables):
     cats = {r.category for r in products.select("category").distinct().collect()}
     assert {r.category for r in rows} <= cats and len(rows) == len({r.category for r in rows})
     assert all(r.forecast_revenue is not None and r.forecast_revenue >= 0 for r in rows)
+
+
+def test_tied_buyers_are_scored_like_the_exact_ranking(spark):
+    """Of 2,000 made-up buyers, nine in ten bought once, for the same price on the same day."""
+    sales = spark.range(2000).selectExpr(
+        "id AS customer_id", "explode(sequence(1, IF(id % 10 = 3, 3, 1))) AS line", "IF(id % 40 = 1, NULL, 5.00BD) AS revenue"
+    ).selectExpr("customer_id", "revenue", "DATE'2024-01-01' + IF(line = 1, 0, CAST(customer_id % 50 AS INT)) AS transaction_date")
+    scores = ["r_score", "f_score", "m_score"]
+    exact = {row.customer_id: row for row in rfm.rfm_scores(rfm.rfm_measures(sales)).collect()}
+    got = {row.customer_id: row for row in approx.approx_rfm_scores(sales).collect()}
+    assert got.keys() == exact.keys()
+    for name in scores:
+        gaps = [abs(got[i][name] - exact[i][name]) for i in exact]
+        assert max(gaps) <= 1 and sum(gaps) <= 4 * 0.01 * len(exact)

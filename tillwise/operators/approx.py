@@ -8,7 +8,7 @@ them, so no group is ever collected in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .rfm import rfm_measures, segment_of
@@ -20,6 +20,9 @@ DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error is at most n / ACCURACY.
 ACCURACY = 10_000
 
+# Steps in which buyers with equal values are split by their ids.
+ID_STEPS = 1_000
+
 
 def approx_monthly_active_customers(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buyers per calendar year and month."""
@@ -68,31 +71,50 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _tile_ends(buyers: DataFrame, keys: list[str], tiles: int, accuracy: int) -> dict[str, list[tuple]]:
+    """Per key the estimated value and customer id of the last buyer of each tile but the last.
+
+    Many buyers can share the value at a tile's end.  The id there is
+    estimated among them, from percentiles of their ids.  Only these few
+    numbers reach the driver.
+    """
+    ends = range(1, tiles)
+    values = buyers.agg(*[F.percentile_approx(key, [i / tiles for i in ends], accuracy).alias(key) for key in keys]).first()
+    steps = [i / ID_STEPS for i in range(1, ID_STEPS + 1)]
+    found = []
+    for key in keys:
+        for i, value in zip(ends, values[key] or []):
+            tied = F.col(key) == F.lit(value)
+            rank = F.floor(F.count(F.lit(1)) / tiles) * i + F.least(F.count(F.lit(1)) % tiles, F.lit(i)) - F.count_if(F.col(key) < F.lit(value))
+            step = F.least(F.ceil(rank * ID_STEPS / F.count_if(tied)), F.lit(ID_STEPS)).cast("int")
+            ids = F.percentile_approx(F.when(tied, F.col("customer_id")), steps, accuracy)
+            found.append(F.when(rank >= 1, F.get(ids, step - 1)).alias(f"{key}_{i}"))
+    last = buyers.agg(*found).first() if found else {}
+    return {key: [(value, last[f"{key}_{i}"]) for i, value in zip(ends, values[key] or [])] for key in keys}
+
+
 def approx_rfm_scores(sales: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """RFM scores from approximate quintile cut points instead of an exact ranking.
 
-    Each score counts the cut points a value lies beyond, so tied values
-    share a score; a score can differ from the exact tile by one only near a
-    tile boundary.
+    Each score counts the tiles that end before a buyer.  Buyers who share a
+    value are told apart by their id, as in the exact ranking, so a score can
+    differ from the exact one by one, and only near the end of a tile.
     """
-    m = rfm_measures(sales)
-    probs = [0.2, 0.4, 0.6, 0.8]
-    cuts = m.agg(
-        F.percentile_approx("recency", probs, accuracy).alias("r"),
-        F.percentile_approx("frequency", probs, accuracy).alias("f"),
-        F.percentile_approx(F.col("monetary").cast("double"), probs, accuracy).alias("m"),
-    )
-    r_cuts, f_cuts, m_cuts = (cuts.select(c).scalar() for c in ("r", "f", "m"))
+    lowest = F.lit(float("-inf"))  # buyers without revenue come first
+    buyers = rfm_measures(sales).withColumns({
+        "r_key": -F.col("recency"), "f_key": F.col("frequency"), "m_key": F.coalesce(F.col("monetary").cast("double"), lowest),
+    })
+
+    ends = _tile_ends(buyers, ["r_key", "f_key", "m_key"], 5, accuracy)
 
-    def beyond(value, arr):
-        return sum((F.coalesce(value > arr[i], F.lit(False))).cast("int") for i in range(4))
+    def score(key: str) -> Column:
+        passed = [(F.col(key) > F.lit(value)) | ((F.col(key) == F.lit(value)) & (F.lit(True) if last is None else F.col("customer_id") > last))
+                  for value, last in ends[key]]
+        return sum((one.cast("int") for one in passed), F.lit(1)).cast("int")
 
-    r = (5 - beyond(F.col("recency"), r_cuts)).cast("int")
-    f = (1 + beyond(F.col("frequency"), f_cuts)).cast("int")
-    mm = (1 + beyond(F.col("monetary").cast("double"), m_cuts)).cast("int")
-    scored = m.select(
+    scored = buyers.select(
         "customer_id", "recency", "frequency",
         F.round("monetary", 2).cast("double").alias("monetary"),
-        r.alias("r_score"), f.alias("f_score"), mm.alias("m_score"),
+        score("r_key").alias("r_score"), score("f_key").alias("f_score"), score("m_key").alias("m_score"),
     )
     return scored.withColumn("segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
