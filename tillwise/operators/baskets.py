@@ -3,15 +3,17 @@
 A receipt is one ``transaction_id``; its items are the distinct non-NULL
 products on its lines.  Pairs are counted with a self-join of receipt items
 on the receipt number, restricted to products that can still qualify; the
-full frequent-set search uses Spark ML's parallel FP-growth.
+full frequent-set search goes level by level, from single products to ever
+larger sets.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stored
+
 
 def receipt_items(sales: DataFrame) -> DataFrame:
     """Distinct (transaction_id, product_id) pairs with a non-NULL product."""
@@ -39,20 +41,30 @@ def product_co_purchase_pairs(sales: DataFrame, min_receipts: int = 2) -> DataFr
 def frequent_product_sets(sales: DataFrame, min_support: int = 5) -> DataFrame:
     """All sets of two or more products found together on ``min_support`` receipts.
 
-    FP-growth takes a fractional support; it is set just under
-    ``min_support / receipts`` so that its threshold ``ceil(fraction x
-    receipts)`` is exactly ``min_support`` and no qualifying set is lost.
+    Each level adds one product to the sets of the level before.  A receipt
+    offers a set only the products that follow it in ascending order, so every
+    set is formed once per receipt, and sets on too few receipts are dropped
+    before they grow.  Receipts with the same products are counted together.
+    A task holds only its share of the receipts or sets.
     """
-    baskets = receipt_items(sales).groupBy("transaction_id").agg(
-        F.collect_set("product_id").alias("items")
+    lines = sales.select("transaction_id", "product_id").where(F.col("product_id").isNotNull())
+    baskets = lines.repartition("transaction_id").groupBy("transaction_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("following")
     )
-    n = baskets.count()
-    if n == 0:
-        return sales.sparkSession.createDataFrame([], "items array<bigint>, size int, receipts bigint")
-    fraction = (min_support - 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=fraction, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("receipts"))
-    sized = sets.withColumn("size", F.size("items").cast("int"))
-    return sized.filter((F.col("size") >= 2) & (F.col("receipts") >= min_support)).select(
-        "items", "size", "receipts"
+    held = stored(
+        baskets.filter(F.size("following") >= 2).groupBy("following").agg(F.count(F.lit(1)).alias("receipts"))
+        .withColumn("items", F.array().cast("array<bigint>")),
+        "product_sets",
     )
+    found = sales.sparkSession.createDataFrame([], "items array<bigint>, receipts bigint")
+    while not held.isEmpty():
+        grown = held.select("items", "following", "receipts", F.posexplode("following").alias("at", "product_id")).select(
+            F.array_append("items", F.col("product_id")).alias("items"),
+            F.slice("following", F.col("at") + 2, F.size("following")).alias("following"),
+            "receipts",
+        )
+        counted = grown.groupBy("items").agg(F.sum("receipts").alias("receipts"))
+        frequent = stored(counted.filter(F.col("receipts") >= min_support), "product_sets")
+        found = found.unionByName(frequent)
+        held = stored(grown.filter(F.size("following") > 0).join(frequent.select("items"), "items", "left_semi"), "product_sets")
+    return found.filter(F.size("items") >= 2).select("items", F.size("items").alias("size"), "receipts")

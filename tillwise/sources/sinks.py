@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import fresh_path
 
 COMMIT_SCHEMA = "version string, location string, note string"
 
@@ -101,6 +102,13 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.parquet(location)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch table and read back, for rows that later steps read more than once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class OwnTable:
     """A table that one job writes several times, leaving only its last version.
 
