@@ -1,6 +1,13 @@
 """Large jobs deal their rows out before they remember any, so that a task holds only its share."""
 
+import os
+
 from tillwise.operators.baskets import frequent_product_sets
+from tillwise.plans import from_tables
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_product_sets_are_kept_in_tables(spark):
@@ -9,3 +16,8 @@ def test_product_sets_are_kept_in_tables(spark):
     sets = frequent_product_sets(sales, 5)
     assert sets.inputFiles()
     assert sorted(map(tuple, (r["items"] for r in sets.collect()))) == [(1, 2), (1, 2, 3), (1, 3), (2, 3)]
+
+
+def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch):
+    monkeypatch.setattr(from_tables, "write_and_read", lambda df, path: df)
+    assert "Aggregate [cells" in _plan(from_tables.sales_cube(spark, os.path.join(data_root, "sf0.001")))

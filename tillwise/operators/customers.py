@@ -67,6 +67,20 @@ def top_customers_by_location(sales: DataFrame, customers: DataFrame, n: int = 5
     return ranked.select("location", "customer_id", money("revenue").alias("revenue"), "top_customer")
 
 
+def buyers_and_receipts(lines: DataFrame, *groups: str) -> DataFrame:
+    """Each line once for its buyer and once for its receipt: ``is_buyer, id, revenue`` and the ``groups``.
+
+    Both kinds of ids can then be counted in one pass.  Revenue stands on the
+    buyers' rows only, so it adds up to that of the lines.
+    """
+    nothing = F.lit(None).cast(lines.schema["revenue"].dataType)
+    counted = F.explode(F.array(
+        F.struct(F.lit(True).alias("is_buyer"), F.col("customer_id").alias("id"), F.col("revenue")),
+        F.struct(F.lit(False).alias("is_buyer"), F.col("transaction_id").alias("id"), nothing.alias("revenue")),
+    ))
+    return lines.select(counted.alias("counted"), *groups).select("counted.*", *groups)
+
+
 def location_gender_breakdown(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct buyers and distinct receipts per location and gender (buyers only)."""
     pairs = sales.select("customer_id", "transaction_id").distinct()
