@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tillwise.operators.baskets import frequent_product_sets
 from tillwise.plans import from_tables
 
@@ -21,3 +23,9 @@ def test_product_sets_are_kept_in_tables(spark):
 def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch):
     monkeypatch.setattr(from_tables, "write_and_read", lambda df, path: df)
     assert "Aggregate [cells" in _plan(from_tables.sales_cube(spark, os.path.join(data_root, "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_buyers_per_product"])
+def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, name):
+    report = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert "RepartitionByExpression" in _plan(report)

@@ -33,8 +33,12 @@ def approx_monthly_active_customers(sales: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def approx_distinct_buyers_per_product(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers of each product present in the sales."""
-    return sales.groupBy("product_id").agg(
+    """Estimated distinct buyers of each product present in the sales.
+
+    Lines are dealt out by product first, so a task holds the sketches of its
+    own products only, and just one sketch per product is ever made.
+    """
+    return sales.select("product_id", "customer_id").repartition("product_id").groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers_est")
     )
 
