@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money
+from ..sources.sinks import stored
 from .rfm import rfm_measures
 
 RFM_FEATURES = ("recency", "frequency", "monetary_d")
@@ -27,9 +28,11 @@ def customer_rfm_clusters(sales: DataFrame, k: int = 4, seed: int = 7, max_iter:
 
     K-means (k-means|| start, Lloyd passes) refines the centres over repeated
     distributed passes.  ``distance`` is the distance to the buyer's centre in
-    standardised units.
+    standardised units.  The measures are stored first, so that scaling,
+    fitting and scoring don't each sum up the sales again.
     """
-    m = rfm_measures(sales).withColumn("monetary_d", F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)))
+    measures = rfm_measures(sales).withColumn("monetary_d", F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)))
+    m = stored(measures, "rfm_measures")
     assembler = VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="cluster")
