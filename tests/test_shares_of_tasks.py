@@ -29,3 +29,9 @@ def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch
 def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, name):
     report = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
     assert "RepartitionByExpression" in _plan(report)
+
+
+@pytest.mark.parametrize("name", ["customer_rfm_clusters", "repeat_purchase_propensity"])
+def test_models_sum_up_the_sales_once(spark, data_root, name):
+    scores = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert not [path for path in scores.inputFiles() if "shop_sales_feed" in path]

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money
@@ -53,17 +53,42 @@ def customer_rfm_clusters(sales: DataFrame, k: int = 4, seed: int = 7, max_iter:
     )
 
 
-def _history_features(sales: DataFrame, customers: DataFrame, cutoff) -> DataFrame:
-    """Per buyer, features from the lines dated on or before ``cutoff``."""
-    before = sales.filter(F.col("transaction_date") <= cutoff)
-    per = before.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.datediff(cutoff, F.max("transaction_date")).alias("recency"),
-        F.datediff(cutoff, F.min("transaction_date")).alias("tenure"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("transaction_id").alias("receipts"),
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("spend"),
-        F.count_if(F.col("transaction_date") > F.date_sub(cutoff, 90)).alias("lines_90d"),
-    )
+def _histories(sales: DataFrame, cutoffs: dict[str, Column], horizon_days: int) -> DataFrame:
+    """One row per buyer with a struct per cutoff: their history up to it, and whether they bought in the days after.
+
+    One pass over the sales serves all cutoffs.  Lines are first reduced to
+    receipts, whose number is then a plain count.
+    """
+    day = F.col("transaction_date")
+    of_receipt, of_buyer = [], []
+    for name, cutoff in cutoffs.items():
+        past = day <= cutoff
+        of_receipt.append(F.struct(
+            F.max(F.when(past, day)).alias("last"),
+            F.min(F.when(past, day)).alias("first"),
+            F.count_if(past).alias("lines"),
+            F.sum(F.when(past, F.col("revenue"))).alias("spend"),
+            F.count_if(past & (day > F.date_sub(cutoff, 90))).alias("lines_90d"),
+            F.max((day > cutoff) & (day <= F.date_add(cutoff, horizon_days))).alias("bought_next"),
+        ).alias(name))
+        of_buyer.append(F.struct(
+            cutoff.alias("cutoff"),
+            F.datediff(cutoff, F.max(f"{name}.last")).alias("recency"),
+            F.datediff(cutoff, F.min(f"{name}.first")).alias("tenure"),
+            F.sum(f"{name}.lines").alias("lines"),
+            F.count_if((F.col(f"{name}.lines") > 0) & F.col("transaction_id").isNotNull()).alias("receipts"),
+            F.coalesce(F.sum(f"{name}.spend").cast("double"), F.lit(0.0)).alias("spend"),
+            F.sum(f"{name}.lines_90d").alias("lines_90d"),
+            F.max(f"{name}.bought_next").alias("bought_next"),
+        ).alias(name))
+    key = ["customer_id", "transaction_id"]
+    receipts = sales.filter(F.col("customer_id").isNotNull()).repartition(*key).groupBy(*key).agg(*of_receipt)
+    return receipts.groupBy("customer_id").agg(*of_buyer)
+
+
+def _history_features(histories: DataFrame, customers: DataFrame, name: str) -> DataFrame:
+    """Features of the buyers with a line on or before the cutoff ``name``."""
+    per = histories.select("customer_id", f"{name}.*").filter(F.col("lines") > 0)
     ages = customers.select("customer_id", F.col("age").cast("double").alias("age"))
     joined = per.join(ages, "customer_id", "left")
     return joined.withColumns({
@@ -73,13 +98,6 @@ def _history_features(sales: DataFrame, customers: DataFrame, cutoff) -> DataFra
     })
 
 
-def _labels(sales: DataFrame, cutoff, horizon_days: int) -> DataFrame:
-    window = (F.col("transaction_date") > cutoff) & (F.col("transaction_date") <= F.date_add(cutoff, horizon_days))
-    return sales.filter(window & F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn(
-        "label", F.lit(1.0)
-    )
-
-
 PROPENSITY_FEATURES = ("recency", "tenure", "lines", "receipts", "log_spend", "lines_90d", "age", "age_known")
 
 
@@ -102,22 +120,18 @@ def repeat_purchase_propensity(
         cut = F.date_sub(dated.agg(F.max("transaction_date")).scalar(), horizon_days)
     else:
         cut = F.lit(cutoff).cast("date")
-    train_cut = F.date_sub(cut, horizon_days)
-    train = _history_features(dated, customers, train_cut).join(
-        _labels(dated, train_cut, horizon_days), "customer_id", "left"
-    ).fillna(0.0, ["label"])
+    cutoffs = {"training": F.date_sub(cut, horizon_days), "current": cut}
+    histories = stored(_histories(dated, cutoffs, horizon_days), "purchase_histories")
+    train = _history_features(histories, customers, "training").withColumn("label", F.col("bought_next").cast("double"))
     assembler = VectorAssembler(inputCols=list(PROPENSITY_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
-    current = _history_features(dated, customers, cut)
-    outcome = _labels(dated, cut, horizon_days).withColumnRenamed("label", "bought_again")
-    scored = model.transform(current).join(outcome, "customer_id", "left")
+    scored = model.transform(_history_features(histories, customers, "current"))
     return scored.select(
-        "customer_id",
-        cut.alias("cutoff"),
+        "customer_id", "cutoff",
         vector_to_array("probability")[1].alias("propensity"),
-        F.coalesce(F.col("bought_again"), F.lit(0.0)).cast("boolean").alias("bought_again"),
+        F.col("bought_next").alias("bought_again"),
     )
 
 
