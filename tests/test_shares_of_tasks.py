@@ -25,7 +25,7 @@ def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch
     assert "Aggregate [cells" in _plan(from_tables.sales_cube(spark, os.path.join(data_root, "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["approx_distinct_buyers_per_product"])
+@pytest.mark.parametrize("name", ["approx_distinct_buyers_per_product", "location_gender_breakdown"])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, name):
     report = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
     assert "RepartitionByExpression" in _plan(report)

@@ -82,15 +82,21 @@ def buyers_and_receipts(lines: DataFrame, *groups: str) -> DataFrame:
 
 
 def location_gender_breakdown(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct buyers and distinct receipts per location and gender (buyers only)."""
-    pairs = sales.select("customer_id", "transaction_id").distinct()
-    joined = pairs.join(
+    """Distinct buyers and distinct receipts per location and gender (buyers only).
+
+    Rows are dealt out by what is counted before repeats are removed, so a
+    task remembers only its share of the ids.
+    """
+    joined = sales.join(
         customers.select("customer_id", label_blank("location").alias("location"), "gender"),
         "customer_id",
     )
-    return joined.groupBy("location", "gender").agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("transaction_id").alias("total_transaction"),
+    key = ["is_buyer", "id", "location", "gender"]
+    counted = buyers_and_receipts(joined, "location", "gender").select(*key).repartition(*key).distinct()
+    known = F.col("id").isNotNull()
+    return counted.groupBy("location", "gender").agg(
+        F.count_if(F.col("is_buyer") & known).alias("total_customers"),
+        F.count_if(~F.col("is_buyer") & known).alias("total_transaction"),
     )
 
 
