@@ -6,6 +6,7 @@ import pytest
 
 from tillwise.operators.baskets import frequent_product_sets
 from tillwise.plans import from_tables
+from tillwise.streaming import feed
 
 
 def _plan(df):
@@ -25,8 +26,11 @@ def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch
     assert "Aggregate [cells" in _plan(from_tables.sales_cube(spark, os.path.join(data_root, "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["approx_distinct_buyers_per_product", "location_gender_breakdown"])
-def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, name):
+@pytest.mark.parametrize("name", [
+    "approx_distinct_buyers_per_product", "location_gender_breakdown", "stream_ingest_sales",
+])
+def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(feed, "write_and_read", lambda df, path: df)
     report = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
     assert "RepartitionByExpression" in _plan(report)
 

@@ -101,7 +101,8 @@ def stream_ingest_sales(
     ``out_dir/sales``, keeps one row per sale line with the earliest landing
     time among its copies; it is rebuilt from the landed lines after the
     stream has caught up, so copies arriving in any order give the same
-    table.
+    table.  Lines are dealt out by their key first, as few are repeated and
+    looking for copies before that would hold nearly every line in memory.
     """
     landed = posixpath.join(out_dir, "landed")
     writer = (
@@ -111,7 +112,7 @@ def stream_ingest_sales(
         .outputMode("append")
     )
     _run(writer, available_now)
-    lines = spark.read.parquet(landed).groupBy(*SALE_LINE_KEY).agg(
+    lines = spark.read.parquet(landed).repartition(*SALE_LINE_KEY).groupBy(*SALE_LINE_KEY).agg(
         F.first("sale_date").alias("sale_date"),
         F.first("revenue").alias("revenue"),
         F.min("loaded_at").alias("loaded_at"),
