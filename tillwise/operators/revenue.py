@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import MONTH_NAMES
 from ..functions.numbers import money, round_ratio
+from .customers import buyers_and_receipts
 
 
 def _month_name_of(num: Column) -> Column:
@@ -79,16 +80,22 @@ def yearly_revenue(sales: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(sales: DataFrame) -> DataFrame:
-    """Distinct buyers, distinct receipts and revenue per calendar year and month."""
-    dated = sales.filter(F.col("transaction_date").isNotNull())
-    agg = dated.groupBy(
-        F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")
-    ).agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("transaction_id").alias("receipts"),
+    """Distinct buyers, distinct receipts and revenue per calendar year and month.
+
+    Rows are dealt out by what is counted before they are summed up, so a task
+    remembers only its share of the ids.
+    """
+    dated = sales.filter(F.col("transaction_date").isNotNull()).withColumns({
+        "year": F.year("transaction_date"), "month": F.month("transaction_date"),
+    })
+    key = ["is_buyer", "id", "year", "month"]
+    counted = buyers_and_receipts(dated, "year", "month").repartition(*key).groupBy(*key).agg(F.sum("revenue").alias("revenue"))
+    known = F.col("id").isNotNull()
+    return counted.groupBy("year", "month").agg(
+        F.count_if(F.col("is_buyer") & known).alias("active_customers"),
+        F.count_if(~F.col("is_buyer") & known).alias("receipts"),
         F.sum("revenue").alias("_rev"),
-    )
-    return agg.select("year", "month", "active_customers", "receipts", money("_rev").alias("revenue"))
+    ).select("year", "month", "active_customers", "receipts", money("_rev").alias("revenue"))
 
 
 def customer_months(sales: DataFrame) -> DataFrame:
