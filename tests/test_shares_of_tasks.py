@@ -28,7 +28,7 @@ def test_cube_forms_its_subsets_from_sets_of_cells(spark, data_root, monkeypatch
 
 @pytest.mark.parametrize("name", [
     "approx_distinct_buyers_per_product", "location_gender_breakdown", "stream_ingest_sales",
-    "monthly_active_customers",
+    "monthly_active_customers", "merge_feed_by_load_day",
 ])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(feed, "write_and_read", lambda df, path: df)

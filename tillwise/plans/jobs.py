@@ -20,7 +20,7 @@ from ..functions.dates import utc_date
 from ..operators import cleaning, customers as cust, dashboard, feed as feedops
 from ..operators import products as prod, revenue, rfm, cohorts, returns as returns_desk
 from ..session import fresh_path, shared_dir
-from ..sources.sinks import OwnTable, read_table, write_and_read, write_table
+from ..sources.sinks import OwnTable, read_table, stored, write_and_read, write_table
 from ..sources.tables import SALE_LINE_KEY
 
 
@@ -203,20 +203,24 @@ def merge_feed_by_load_day(
     added, and a rerun after a stop goes on with the oldest unmerged day.  A
     first load commits ``days_per_commit`` days at a time.  ``max_days``
     limits how many days one call merges (all by default).
+
+    New deliveries are laid out by load day once, which brings repeats
+    together and lets every commit write its days without another exchange.
     """
     shared_dir(spark)
-    deliveries = feed.select(*SALE_LINE_KEY, "loaded_at").distinct().withColumn("load_day", utc_date("loaded_at"))
+    landed = feed.select(*SALE_LINE_KEY, "loaded_at", utc_date("loaded_at").alias("load_day"))
+    deliveries = landed.repartitionByRange("load_day", "loaded_at", *SALE_LINE_KEY).distinct()
     merged = _merged_deliveries(spark, target_path, deliveries.schema)
     if merged is not None:
         same = [deliveries[c].eqNullSafe(merged[c]) for c in deliveries.columns]
         deliveries = deliveries.join(merged, same, "left_anti")
-    deliveries = deliveries.checkpoint()
+    deliveries = stored(deliveries, "deliveries")
     days = [row.load_day for row in deliveries.select("load_day").distinct().orderBy("load_day").collect()][:max_days]
     for at in range(0, len(days), days_per_commit):
         batch = deliveries.filter(F.col("load_day").between(days[at], days[at:at + days_per_commit][-1]))
-        batch.hint("rebalance", "load_day").write.partitionBy("load_day").mode("append").parquet(target_path)
+        batch.write.partitionBy("load_day").mode("append").parquet(target_path)
     merged = _merged_deliveries(spark, target_path, deliveries.schema)
-    return (deliveries if merged is None else merged).groupBy(*SALE_LINE_KEY).agg(
+    return (deliveries if merged is None else merged).repartition(*SALE_LINE_KEY).groupBy(*SALE_LINE_KEY).agg(
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count_distinct("loaded_at").alias("deliveries"),
