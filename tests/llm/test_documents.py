@@ -4,8 +4,11 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from tillwise.llm.packing import pack_documents
 from tillwise.llm.sharding import contiguous_cuts, shard_documents
 from tillwise.llm.token_counts import count_tokens, prefix_counter, store_prefix_counts
 from tillwise.llm.token_files import read_token_files, token_checksums, write_token_files
-from tillwise.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tillwise.llm.toxicity import ToxicityModel, _scored_blocks, drop_toxic, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size int, id int"
 
@@ -238,6 +241,20 @@ def test_misspelt_insults_are_toxic(spark):
     assert {row.score for row in score_toxicity(odd, train_toxicity(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_scoring_memory_is_bounded_by_small_blocks():
+    """Nine MB of made-up text in one batch."""
+    batch = pa.record_batch({"text": [f"word{i} and some more text {i * 7919} " * 40 for i in range(6000)]})
+    model = ToxicityModel(np.zeros(1 << 19, np.float32), 0.0)
+    list(_scored_blocks([batch.slice(0, 1)], model))  # tables that are kept between calls
+    tracemalloc.start()
+    try:
+        scored = sum(len(scores) for _, scores in _scored_blocks([batch], model))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == 6000 and peak < 50e6
+
+
 def test_language_model_scores(docs, rows):
     import math
     got = score_texts(docs, train_language_model(docs)).collect()

@@ -8,6 +8,7 @@ the word that was meant, so it counts much the same.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from tillwise.session import shared_dir
 BUCKET_BITS, LENGTHS, DIMENSIONS = 19, (3, 4, 5), 8
 #: Runs get a vector if toxic texts hold them so many times as often, by so many standard errors.
 MIN_RATIO, MIN_ERRORS = 3, 3
+#: Bytes of text handled at once; its runs take many times as much memory.
+BLOCK_BYTES = 1 << 20
 #: Runs without meaning that every text is taken to hold besides its own; they steady short texts.
 NEUTRAL_RUNS = 200
 _FOLDED = np.where(NOT_ALPHANUMERIC, 0x20, np.arange(256)).astype(np.uint8)
@@ -66,9 +69,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        for block in text_blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(_scores(block, sent.value))],
-                                             ["doc_id", "score"])
+        for block, scores in _scored_blocks(batches, sent.value):
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double")
@@ -79,17 +81,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        for block in text_blocks(batches, "text"):
-            yield block.filter(pa.array(_scores(block, sent.value) < threshold))
+        for block, scores in _scored_blocks(batches, sent.value):
+            yield block.filter(pa.array(scores < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
 
-def _scores(block: pa.RecordBatch, model: ToxicityModel) -> np.ndarray:
-    runs, texts = _letter_runs(block.column("text"))
-    sums = np.bincount(texts, model.weights[runs], block.num_rows)
-    counts = np.bincount(texts, minlength=block.num_rows)
-    return 1 / (1 + np.exp(-(sums / (counts + NEUTRAL_RUNS) + model.bias)))
+def _scored_blocks(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The same rows in small blocks, each with its texts' scores."""
+    for block in text_blocks(batches, "text", BLOCK_BYTES):
+        runs, texts = _letter_runs(block.column("text"))
+        sums = np.bincount(texts, model.weights[runs], block.num_rows)
+        counts = np.bincount(texts, minlength=block.num_rows)
+        yield block, 1 / (1 + np.exp(-(sums / (counts + NEUTRAL_RUNS) + model.bias)))
 
 
 def _letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +127,7 @@ def _letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_runs(batches):
     """Each text's distinct runs, with the part of all its runs that each makes up."""
-    for block in text_blocks(batches, "text"):
+    for block in text_blocks(batches, "text", BLOCK_BYTES):
         runs, texts = _letter_runs(block.column("text"))
         distinct, counts = np.unique(texts.astype(np.int64) << BUCKET_BITS | runs, return_counts=True)
         owners = distinct >> BUCKET_BITS
