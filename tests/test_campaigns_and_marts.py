@@ -62,6 +62,20 @@ def test_mart_splits_returns_over_the_lines_of_a_receipt(spark):
     assert others[12].revenue == money("5.00") and others[12].refund == 0 and others[12].location is None
 
 
+def test_mart_sorts_its_lines_once_to_split_returns(spark):
+    lines = feed_of(spark, [(10, 1, 1, 2, "10/01/23", "10.00")])
+    log = spark.createDataFrame([(1, 10, 1, 1, "11/01/23", money("10.00"), "x")], RETURNS_SCHEMA)
+    verdicts = spark.createDataFrame([(1, "matched")], "return_id long, status string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = marts._with_returns(lines, log, verdicts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("Sort [transaction_id") == 2  # the lines, and what came back
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_mart_agrees_with_the_reports_it_replaces(spark, data_root, folder):
     path = os.path.join(data_root, folder)
