@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_matches, drop_contaminated
-from tillwise.llm.language_model import score_texts, train_language_model
+from tillwise.llm.language_model import _frequent_probes, score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
 from tillwise.llm.near_duplicates import drop_near_duplicates, near_duplicates, with_clusters
 from tillwise.llm.packing import pack_documents
@@ -288,3 +289,13 @@ def test_rare_pairs_count_as_much_as_frequent_ones(docs):
     assert all(abs(a.base_score - b.base_score) < 1e-6 for a, b in zip(whole, parts))
     # the filter takes about one pair in a hundred for a more frequent one
     assert all(abs(a.score - b.score) < 0.3 + 0.01 * a.n_tokens for a, b in zip(whole, parts))
+
+
+def test_open_tokens_travel_in_few_bytes():
+    """Each was sent with 32 bytes, mostly hashes, which don't compress."""
+    words = np.random.default_rng(1).integers(0, 1 << 20, (2, 100, 500), dtype=np.uint32)
+    before, word = ([row.view(np.uint8).reshape(-1, 4).T.tobytes() for row in half] for half in words)
+    batch = pa.record_batch({"row": list(range(100)), "before": before, "word": word})
+    (probes,) = _frequent_probes(SimpleNamespace(value=np.zeros(1 << 20, bool)), 4)([batch])
+    held = b"".join(value for name in ("row", "pair", "n") for value in probes.column(name).to_pylist())
+    assert len(held) == 24 * 50_000 and len(pa.compress(held, "lz4", asbytes=True)) < 9 * 50_000
