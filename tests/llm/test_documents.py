@@ -18,7 +18,7 @@ from tillwise.llm.decontamination import benchmark_matches, drop_contaminated
 from tillwise.llm.language_model import _frequent_probes, score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
 from tillwise.llm.near_duplicates import drop_near_duplicates, near_duplicates, with_clusters
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import measured, pack_documents
 from tillwise.llm.sharding import contiguous_cuts, shard_documents
 from tillwise.llm.token_counts import count_tokens, prefix_counter, store_prefix_counts
 from tillwise.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -200,6 +200,13 @@ def test_near_copies_of_different_sources_are_packed_apart(spark):
     assert len({row.bin_id for row in packed}) == len(packed) == 5
 
 
+def test_packing_with_clusters_moves_no_texts(docs):
+    sizes = with_clusters(docs, prepare=measured)
+    assert "text" not in sizes.columns
+    whole = pack_documents(with_clusters(docs), capacity=2000, cluster="cluster")
+    assert collections.Counter(pack_documents(sizes, capacity=2000, cluster="cluster").collect()) == collections.Counter(whole.collect())
+
+
 def test_license_statements_with_changed_words(spark, empty):
     text = "Code é.\nLicensed under the Apache License, Version 2.0.\nMore. This work is now licensed under the GNU General Public License version 3"
     docs = spark.createDataFrame([(1, text, "a", 1, 2), (2, "a driving license", "a", 1, 2), (3, None, "a", 1, 2)], SCHEMA)

@@ -11,6 +11,7 @@ chance of 3 in a million.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,6 +26,8 @@ from tillwise.session import fresh_path
 HASHES, BANDS = 160, 32
 #: Parts of the hash range with a minimum each, and the low bits kept of it.
 BINS, BITS = 256, 4
+#: Shingles and texts that are hashed at once.
+PART_SHINGLES, PART_TEXTS = 1 << 14, 1 << 10
 #: Standard deviations by which an estimate may fall short before its pair is confirmed.
 SLACK = 4.5
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,12 +68,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return stays.union(docs.where(~has_words))
 
 
-def with_clusters(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with a column ``cluster`` that near duplicates share; null for texts without words."""
+def with_clusters(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The rows of ``docs`` with a column ``cluster`` that near duplicates share; null for texts without words.
+
+    ``prepare`` changes the rows before they get their cluster.  It can replace
+    the texts by what is needed of them, so that they don't have to be moved;
+    it keeps ``doc_id`` and columns that it doesn't know.
+    """
     found = (_grouped(docs, shingle_words, percent).where("n_shingles > 0")
              .select("doc_id", "text_key", "component").distinct().toDF("_doc_id", "_text_key", "cluster"))
     same_row = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
-    return docs.withColumn("_key", _text_key()).join(found, same_row, "left").drop("_key", "_doc_id", "_text_key")
+    rows = docs.withColumn("_key", _text_key())
+    rows = prepare(rows) if prepare else rows
+    return rows.join(found, same_row, "left").drop("_key", "_doc_id", "_text_key")
 
 
 def _text_key() -> Column:
@@ -108,59 +119,83 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 def _sketcher(shingle_words: int):
     def sketch(batches):
         for block in text_blocks(batches, "text"):
-            counts, ids, bands, signatures = [], [], [], []
-            for shingles in shingle_sets(split_words(block.column("text")), shingle_words):
-                minima = _minima(shingles)
-                counts.append(len(shingles))
-                ids.append(_set_id(shingles))
-                bands.append(_band_keys(minima))
-                signatures.append(_packed(shingles))
+            shingles, first = shingle_sets(split_words(block.column("text")), shingle_words)
+            bands, signatures = [], []
+            for begin, end in _parts(first):
+                part, starts = shingles[first[begin]:first[end]], first[begin:end + 1] - first[begin]
+                bands.append(_band_keys(_minima(part, starts)))
+                signatures.append(_packed(part, starts))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(ids, pa.int64()), _lists(bands), _lists(signatures)],
+                [block.column("doc_id"), block.column("text_key"), pa.array(np.diff(first), pa.int64()),
+                 _set_ids(shingles, first), _rows(bands), _rows(signatures)],
                 ["doc_id", "text_key", "n_shingles", "id", "bands", "signature"])
     return sketch
 
 
-def _set_id(shingles: np.ndarray) -> int | None:
-    """A 64-bit hash of a set of shingles; an empty set has none."""
-    return int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
+def _parts(first: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts whose shingles fit a processor's cache; a longer text is a run of its own."""
+    at = 0
+    while at < len(first) - 1:
+        end = int(np.searchsorted(first, first[at] + PART_SHINGLES, "right")) - 1
+        end = min(max(end, at + 1), at + PART_TEXTS, len(first) - 1)
+        yield at, end
+        at = end
+
 
+def _set_ids(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A 64-bit hash of each set of shingles; an empty set has none."""
+    filled = np.diff(first) > 0
+    ids = np.zeros(len(filled), np.uint64)
+    if len(shingles):
+        ids[filled] = np.add.reduceat(mix(shingles), first[:-1][filled])
+    return pa.array(ids.view(np.int64), mask=~filled)
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over the shingles."""
-    if not len(shingles):
-        return np.zeros(HASHES, np.uint32)
-    values = (shingles >> np.uint64(32)).astype(np.uint32)
-    minima = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 2048):
-        part = values[at:at + 2048]
-        np.minimum(minima, (part * _MULTIPLIERS[:, None] + _SHIFTS[:, None]).min(axis=1), out=minima)
-    return minima
+
+def _minima(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set the smallest value of each hash function; zeros for an empty set."""
+    filled = np.diff(first) > 0
+    minima = np.zeros((HASHES, len(filled)), np.uint32)
+    if len(shingles):
+        values = (shingles >> np.uint64(32)).astype(np.uint32)
+        hashed, starts = np.empty_like(values), first[:-1][filled]
+        for row, multiplier, shift in zip(minima, _MULTIPLIERS, _SHIFTS):
+            np.multiply(values, multiplier, out=hashed)
+            np.add(hashed, shift, out=hashed)
+            row[filled] = np.minimum.reduceat(hashed, starts)
+    return minima.T
 
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
-    """One key per band, from all bits of its minima."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in minima.reshape(BANDS, -1).T:
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
+    """One key per set and band, from all bits of its minima."""
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(minima), 1))
+    banded = minima.reshape(len(minima), BANDS, -1)
+    for place in range(banded.shape[2]):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + banded[:, :, place])
     return keys.view(np.int64)
 
 
-def _packed(shingles: np.ndarray) -> np.ndarray:
-    """Which bins hold a shingle, then each low bit of the bins' minima, as longs of 64 bins."""
+def _packed(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set which bins hold a shingle, then each low bit of the bins' minima, as longs of 64 bins."""
+    sets = np.repeat(np.arange(len(first) - 1), np.diff(first))
     bins = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
-    filled, first = np.unique(bins, return_index=True)
-    bits = np.zeros((BITS + 1, BINS), np.uint8)
-    bits[0, filled] = 1
+    lowest = np.ones(len(shingles), bool)
+    lowest[1:] = (bins[1:] != bins[:-1]) | (sets[1:] != sets[:-1])
+    sets, bins, shingles = sets[lowest], bins[lowest], shingles[lowest]
+    bits = np.zeros((len(first) - 1, BITS + 1, BINS), np.uint8)
+    bits[sets, 0, bins] = 1
     for bit in range(BITS):
-        bits[bit + 1, filled] = shingles[first] >> np.uint64(bit) & np.uint64(1)
-    return np.packbits(bits, bitorder="little").view(np.int64)
+        bits[sets, bit + 1, bins] = shingles >> np.uint64(bit) & np.uint64(1)
+    return np.packbits(bits.reshape(len(bits), -1), axis=1, bitorder="little").view(np.int64)
+
+
+def _rows(parts: list[np.ndarray]) -> pa.Array:
+    """The rows of two-dimensional arrays as lists."""
+    rows = np.concatenate(parts)
+    return _lists(rows.reshape(-1), np.arange(len(rows) + 1) * rows.shape[1])
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(first.astype(np.int32), values.view(np.int64))
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
@@ -248,9 +283,8 @@ def _full_sets(docs: DataFrame, rows: DataFrame, shingle_words: int) -> DataFram
     """``id, shingles`` of the documents named by ``rows``."""
     def full_sets(batches):
         for block in text_blocks(batches, "text"):
-            sets = list(shingle_sets(split_words(block.column("text")), shingle_words))
-            ids = pa.array(map(_set_id, sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["id", "shingles"])
+            shingles, first = shingle_sets(split_words(block.column("text")), shingle_words)
+            yield pa.RecordBatch.from_arrays([_set_ids(shingles, first), _lists(shingles, first)], ["id", "shingles"])
 
     # the named rows grow with the corpus, so they are never broadcast
     wanted = rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).hint("shuffle_hash")

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.sinks import stored
+
 #: Documents that are packed together by one task.
 GROUP_ROWS = 8192
 _PLACED = "doc_id long, doc_start long, size long, bin_id long, bin_start long"
@@ -29,16 +31,14 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, cluster: str | None =
     and white space; a null source and a text without words conflict with
     nothing.  ``cluster`` names a column whose equal values are kept apart too,
     such as groups of near duplicates.  A null text takes one byte.  Repeated rows are packed each.
-    Documents are packed in groups of about 8,192, dealt by a hash.
+    Documents are packed in groups of about 8,192, dealt by a hash.  ``docs``
+    may also come from ``measured``, without texts.
     """
-    text = F.coalesce("text", F.lit(""))
-    words = F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
-    sizes = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.when(words != "", F.xxhash64(words)).alias("words"),
-        (F.col(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.xxhash64("doc_id", "text").alias("deal"))
-    groups = docs.count() // GROUP_ROWS + 1
+    sizes = stored((measured(docs) if "text" in docs.columns else docs).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("_words").alias("words"),
+        (F.col(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"),
+        F.col("_size").alias("size"), F.col("_deal").alias("deal")), "document_sizes")
+    groups = sizes.count() // GROUP_ROWS + 1
 
     def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending"), ("deal", "ascending")])
@@ -54,6 +54,18 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, cluster: str | None =
             .applyInArrow(pack, _PLACED))
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with what packing needs to know of their texts, in place of the texts."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+    return docs.withColumns({
+        # compared as a hash, so that the words are made out once
+        "_words": F.nullif(words, F.xxhash64(F.lit(""))),
+        "_size": (F.octet_length(text) + 1).cast("long"),
+        "_deal": F.xxhash64("doc_id", "text"),
+    }).drop("text")
+
+
 def _bits(column: pa.ChunkedArray) -> list[int]:
     """One bit for each value that repeats, and 0 for a null or single value."""
     values = column.to_pylist()

@@ -12,7 +12,7 @@ from tillwise.llm.filter_audit import audit_filters
 from tillwise.llm.language_model import score_texts, train_language_model
 from tillwise.llm.licenses import find_licenses
 from tillwise.llm.near_duplicates import near_duplicates, with_clusters
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import measured, pack_documents
 from tillwise.llm.sharding import shard_documents
 from tillwise.llm.similar_vectors import similar_vectors
 from tillwise.llm.source_mixing import mix_documents
@@ -78,7 +78,8 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 8,192 bytes, apart from their near duplicates."""
-    return pack_documents(with_clusters(read_table(spark, tables_dir, "documents")), cluster="cluster")
+    docs = with_clusters(read_table(spark, tables_dir, "documents"), prepare=measured)
+    return pack_documents(docs, cluster="cluster")
 
 
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,20 +129,27 @@ class Runs:
         return (self.sums[length:] - self.sums[:count]) * self.inverse[:count]
 
 
-def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
-    """Each text's distinct ``length``-word shingles, sorted.
+def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct ``length``-word shingles, sorted, one text after another, and where each begins.
 
     A text with fewer words has its whole word sequence as its one shingle;
     a text without words has none.
     """
     grams = ngram_hashes(words.hashes, length)
-    for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if end - begin >= length:
-            yield np.unique(grams[begin:end - length + 1])
-        elif end > begin:
-            yield ngram_hashes(words.hashes[begin:end], end - begin)
-        else:
-            yield np.zeros(0, np.uint64)
+    counts = np.diff(words.first)
+    sizes = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    shingles = np.empty(first[-1], np.uint64)
+    for begin, count, at, end in zip(words.first.tolist(), counts.tolist(), first.tolist(), first[1:].tolist()):
+        if count >= length:
+            shingles[at:end] = grams[begin:begin + end - at]
+            shingles[at:end].sort()
+        elif count:
+            shingles[at:end] = ngram_hashes(words.hashes[begin:begin + count], count)
+    distinct = np.ones(len(shingles), bool)
+    distinct[1:] = shingles[1:] != shingles[:-1]
+    distinct[first[:-1][sizes > 0]] = True
+    return shingles[distinct], np.concatenate([[0], np.cumsum(distinct)])[first]
 
 
 def _power_table(base: int, length: int) -> np.ndarray:
