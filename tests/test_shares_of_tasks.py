@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tillwise.operators.baskets import frequent_product_sets
+from tillwise.operators.products import category_performance
 from tillwise.plans import from_tables
 from tillwise.streaming import feed
 
@@ -36,6 +37,18 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark, data_root, monkeypat
     assert "RepartitionByExpression" in _plan(report)
 
 
+def test_categories_count_buyers_without_copies_of_the_lines(spark):
+    # made-up sales: buyer 1 buys in both categories, and product 3 has none
+    products = spark.createDataFrame([(1, "a", 5), (2, "b", 5), (3, None, 5)], "product_id long, category string, stock_level int")
+    sales = spark.createDataFrame(
+        [(1, 1), (1, 1), (1, 2), (2, 1), (3, 3), (None, 3)],
+        "product_id long, customer_id long",
+    ).selectExpr("*", "1 AS quantity_purchased", "2.00BD AS price", "2.00BD AS revenue")
+    report = category_performance(products, sales)
+    assert "Expand" not in _plan(report)
+    assert {r.category: r.percentage_of_customers for r in report.collect()} == {"a": 50.0, "b": 25.0, None: 25.0}
+
+
 @pytest.mark.parametrize("name", ["customer_rfm_clusters", "repeat_purchase_propensity"])
 def test_models_sum_up_the_sales_once(spark, data_root, name):
     scores = getattr(from_tables, name)(spark, os.path.join(data_root, "sf0.001"))
